@@ -97,45 +97,53 @@ def rule_blocked_receiver(transfer_events: DataFrame, blocklist: DataFrame) -> D
     return _ip_rule(transfer_events, blocklist, "ip_receiver", "R5")
 
 
-def previous_time(transfer_events: DataFrame) -> DataFrame:
-    """For each row with an account and a time: ``prev_us``, the latest time
-    (epoch microseconds) of the same account strictly before the row's time.
+def previous_time(
+    rows: DataFrame, key: str = "source_account", time_col: str = "transaction_timestamp"
+) -> DataFrame:
+    """For each row with a key and a time: ``prev_us``, the latest time
+    (epoch microseconds) of the same key strictly before the row's time.
 
-    Rows at the same instant do not see each other. Each (account, day) is
+    Rows at the same instant do not see each other. Each (key, day) is
     ordered on its own; the latest time of earlier days comes from a small
-    per-day table.
+    per-day table, so one very busy key never sits in a single task.
     """
-    rows = transfer_events.where(
-        F.col("source_account").isNotNull() & F.col("transaction_timestamp").isNotNull()
-    ).select(
+    rows = rows.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
         NUMBER,
-        "source_account",
-        F.unix_micros("transaction_timestamp").alias("us"),
+        key,
+        F.unix_micros(time_col).alias("us"),
     ).withColumn("day", F.floor(F.col("us") / DAY_US))
-    in_day = Window.partitionBy("source_account", "day").orderBy("us").rangeBetween(
+    in_day = Window.partitionBy(key, "day").orderBy("us").rangeBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("day_prev_us", F.max("us").over(in_day))
     days = (
-        rows.groupBy("source_account", "day")
+        rows.groupBy(key, "day")
         .agg(F.max("us").alias("day_max"))
         .withColumn(
             "before_day_us",
-            F.lag("day_max").over(Window.partitionBy("source_account").orderBy("day")),
+            F.lag("day_max").over(Window.partitionBy(key).orderBy("day")),
         )
         .drop("day_max")
     )
-    return rows.join(days, ["source_account", "day"]).select(
-        NUMBER, "us", F.coalesce("day_prev_us", "before_day_us").alias("prev_us")
+    return rows.join(days, [key, "day"]).select(
+        NUMBER, key, "us", F.coalesce("day_prev_us", "before_day_us").alias("prev_us")
     )
 
 
+def dormant(p: DataFrame, gap: dt.timedelta) -> Column:
+    return F.col("prev_us") < F.col("us") - F.lit(_micros(gap))
+
+
+def rapid(p: DataFrame, window: dt.timedelta) -> Column:
+    return F.col("prev_us") >= F.col("us") - F.lit(_micros(window))
+
+
 def rule_dormant_account(
     transfer_events: DataFrame, gap: dt.timedelta = dt.timedelta(days=365)
 ) -> DataFrame:
     """R2: the sender's previous transfer is more than ``gap`` older (strict)."""
     p = previous_time(transfer_events)
-    rejected = p.where(F.col("prev_us") < F.col("us") - F.lit(_micros(gap))).select(
+    rejected = p.where(dormant(p, gap)).select(
         NUMBER, F.lit(True).alias("rejected")
     )
     return per_number(transfer_events, rejected, "R2")
@@ -146,7 +154,7 @@ def rule_rapid_repeat(
 ) -> DataFrame:
     """R4: the sender's previous transfer is at most ``window`` older (inclusive)."""
     p = previous_time(transfer_events)
-    rejected = p.where(F.col("prev_us") >= F.col("us") - F.lit(_micros(window))).select(
+    rejected = p.where(rapid(p, window)).select(
         NUMBER, F.lit(True).alias("rejected")
     )
     return per_number(transfer_events, rejected, "R4")
