@@ -20,6 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import transfers as transfers_sql
 from ledgerwatch.operators.transfers import NUMBER, transfer_versions
 
 # Status texts written after "Not Approved - " when a rule rejects, by rule id.
@@ -407,3 +408,38 @@ WHERE EXISTS (
                                     AND t.transaction_timestamp)
 """,
 )
+
+EXPIRED_CARD_SQL = f"""
+WITH c AS ({transfers_sql.CARD_TABLE_SQL}),
+p AS (
+  SELECT t.number_of_transfer, c.credit_card_number, c.expiration_date,
+         coalesce(timezone('UTC', t.transaction_timestamp) > CAST(c.expiration_date AS TIMESTAMP), false) AS rej
+  FROM transfer_events t JOIN c ON t.source_account = c.account_number
+)
+SELECT number_of_transfer, 'R7' AS rule_id, credit_card_number AS subject, expiration_date,
+       NOT bool_or(rej) AS approved,
+       CASE WHEN bool_or(rej) THEN 'Not Approved - credit card expired' ELSE 'Approved' END AS approval_status
+FROM p GROUP BY number_of_transfer, credit_card_number, expiration_date
+"""
+
+_R7_MERGED = f"""
+SELECT number_of_transfer, rule_id, subject, bool_and(approved) AS approved,
+       CASE WHEN bool_and(approved) THEN 'Approved' ELSE 'Not Approved - credit card expired' END AS approval_status
+FROM ({EXPIRED_CARD_SQL}) GROUP BY number_of_transfer, rule_id, subject
+"""
+
+
+def _union_sql(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT number_of_transfer, rule_id, subject, approved, approval_status FROM ({p})" for p in parts
+    )
+
+
+# Reference SQL of the verdict log with the default rules, and with all seven.
+RISK_VERDICTS_SQL = _union_sql(
+    [BLOCKED_SENDER_SQL, AMOUNT_SPIKE_SQL, BLOCKED_RECEIVER_SQL, LAUNDERING_SQL, _R7_MERGED]
+)
+ALL_RULE_VERDICTS_SQL = _union_sql(
+    [BLOCKED_SENDER_SQL, DORMANT_ACCOUNT_SQL, AMOUNT_SPIKE_SQL, RAPID_REPEAT_SQL,
+     BLOCKED_RECEIVER_SQL, LAUNDERING_SQL, _R7_MERGED]
+)

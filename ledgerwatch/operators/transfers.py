@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.partitions import sql_partition_hour
 from ledgerwatch.operators.edges import CARD, enrich_all_hours
 from ledgerwatch.schemas import TRANSFER_COLUMNS
 
@@ -154,3 +155,13 @@ SELECT email, amount AS last_amount, n - 1 AS n_earlier,
        CAST((total - amount) / (n - 1) AS DOUBLE) AS mean_earlier
 FROM o WHERE rn = 1 AND n >= 2
 """
+
+
+# Reference SQL of the cards table (card edges of every valid hour).
+CARD_TABLE_SQL = f"""
+SELECT DISTINCT e.account_id AS account_number, l.credit_card_number,
+       CASE WHEN regexp_full_match(trim(e.expiration_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(trim(e.expiration_date) AS DATE) END AS expiration_date
+FROM card_events e JOIN card_info l ON e.account_id = l.account_number
+WHERE {sql_partition_hour()} IS NOT NULL
+"""

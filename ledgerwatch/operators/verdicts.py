@@ -150,3 +150,14 @@ SELECT number_of_transfer,
        coalesce(list_sort(list_distinct(list(rule_id) FILTER (WHERE NOT approved))), []) AS rejected_rules
 FROM verdicts GROUP BY number_of_transfer
 """
+
+TRANSFER_DECISIONS_SQL = f"WITH verdicts AS ({rules.RISK_VERDICTS_SQL})\n{DECISIONS_FROM_VERDICTS_SQL}"
+
+RULE_REJECTION_SUMMARY_SQL = f"""
+WITH verdicts AS ({rules.ALL_RULE_VERDICTS_SQL}),
+d AS (SELECT number_of_transfer, CAST(timezone('UTC', min(transaction_timestamp)) AS DATE) AS day
+      FROM transfer_events GROUP BY number_of_transfer),
+n AS (SELECT number_of_transfer, rule_id, bool_or(NOT approved) AS rej FROM verdicts GROUP BY ALL)
+SELECT d.day, n.rule_id, count(*) AS n_transfers, count(*) FILTER (WHERE rej) AS n_rejected
+FROM n LEFT JOIN d USING (number_of_transfer) GROUP BY d.day, n.rule_id
+"""

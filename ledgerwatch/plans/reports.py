@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import session
+from ledgerwatch.functions import calendar as cal
+from ledgerwatch.functions.partitions import sql_partition_hour
 from ledgerwatch.operators import analytics, graph, quality, reports
 from ledgerwatch.operators.edges import EDGE_SPECS, EdgeSpec, e, enrich_all_hours, lk
 from ledgerwatch.schemas import HOURLY_TABLES
@@ -202,3 +204,100 @@ def custom_edge_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_all_hours(
         sent_from, read_table(spark, tables_dir, "transfer_events"), read_table(spark, tables_dir, "ip_info")
     )
+
+
+# Reference SQL of the report queries at their default parameters.
+_TS = "timezone('UTC', last_activity)"
+_WEEK = cal.previous_week(DEFAULT_AS_OF)
+_MONTH = cal.previous_month(DEFAULT_AS_OF)
+
+
+def _bucket_sql(starts: list[dt.date], step: str, lo: dt.date, hi: dt.date, name: str) -> str:
+    values = ", ".join(f"(DATE '{d}')" for d in starts)
+    return f"""
+SELECT b.{name}, (SELECT count(*) FROM malicious_accounts m
+                  WHERE {_TS} >= greatest(CAST(b.{name} AS TIMESTAMP), TIMESTAMP '{lo}')
+                    AND {_TS} < least(CAST(b.{name} AS TIMESTAMP) + INTERVAL {step}, TIMESTAMP '{hi}')) AS blocked_count
+FROM (VALUES {values}) b({name})
+"""
+
+
+BLOCKED_PER_DAY_SQL = _bucket_sql(
+    [_WEEK[0] + dt.timedelta(days=i) for i in range(7)], "1 DAY", _WEEK[0], _WEEK[1], "day"
+)
+BLOCKED_PER_WEEK_SQL = _bucket_sql(cal.weeks_overlapping(*_MONTH), "7 DAY", _MONTH[0], _MONTH[1], "week_start")
+BLOCKED_PER_MONTH_SQL = _bucket_sql(
+    cal.month_starts(DEFAULT_YEAR), "1 MONTH", dt.date(DEFAULT_YEAR, 1, 1), dt.date(DEFAULT_YEAR + 1, 1, 1), "month_start"
+)
+FIRST_BUCKETS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY week_start) AS INTEGER) AS position, week_start AS bucket_start, blocked_count
+FROM ({BLOCKED_PER_WEEK_SQL}) QUALIFY position <= 4
+"""
+BLOCKLIST_IN_RANGE_SQL = f"""
+SELECT * FROM malicious_accounts
+WHERE {_TS} >= TIMESTAMP '{DEFAULT_RANGE[0]}' AND {_TS} < TIMESTAMP '{DEFAULT_RANGE[1]}'
+"""
+SEARCH_BLOCKLIST_SQL = f"""
+SELECT * FROM malicious_accounts
+WHERE coalesce(contains(lower(sender_ip), '{DEFAULT_TERM}'), false)
+   OR coalesce(contains(lower(account_number), '{DEFAULT_TERM}'), false)
+   OR coalesce(contains(lower(online_status), '{DEFAULT_TERM}'), false)
+   OR coalesce(contains(lower(operating_system), '{DEFAULT_TERM}'), false)
+   OR coalesce(contains(strftime({_TS}, '%Y-%m-%d %H:%M:%S'), '{DEFAULT_TERM}'), false)
+"""
+RECENT_ACTIVITY_FLAGS_SQL = f"""
+SELECT *, coalesce({_TS} > TIMESTAMP '{DEFAULT_RECENT_AS_OF - dt.timedelta(days=7)}', false) AS is_recent
+FROM malicious_accounts
+"""
+_RECENT_ORDER = (
+    "last_activity DESC NULLS LAST, sender_ip ASC NULLS LAST, account_number ASC NULLS LAST, "
+    "online_status ASC NULLS LAST, operating_system ASC NULLS LAST"
+)
+BLOCKLIST_ROW_NUMBERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_RECENT_ORDER}) AS position,
+       sender_ip, account_number, online_status, operating_system, last_activity
+FROM malicious_accounts
+"""
+LATEST_BLOCKED_RANKED_SQL = f"""
+SELECT CAST(position AS INTEGER) AS position, sender_ip, account_number, online_status,
+       operating_system, last_activity
+FROM ({BLOCKLIST_ROW_NUMBERS_SQL}) WHERE position <= 50
+"""
+
+# Reference SQL of the data-quality queries.
+_BAD = f"{sql_partition_hour()} IS NULL"
+INVALID_PARTITION_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, year, month, day, hour, count(*) AS n_rows FROM {t} WHERE {_BAD} GROUP BY ALL"
+    for t in HOURLY_TABLES
+)
+LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name,
+       CAST((epoch({sql_partition_hour()}) - epoch(date_trunc('hour', timezone('UTC', {c})))) / 3600 AS BIGINT) AS lateness_hours,
+       count(*) AS n_rows
+FROM {t} WHERE {sql_partition_hour()} IS NOT NULL AND {c} IS NOT NULL GROUP BY ALL"""
+    for t, c in quality.EVENT_TIME.items()
+)
+_STABLE = [
+    "source_account", "destination_account", "transaction_timestamp", "transaction_amount",
+    "transaction_type", "transaction_description", "transaction_fee", "transaction_currency",
+    "email", "ip_sender", "ip_receiver",
+]
+REPEATED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_repeats,
+       {"(SELECT count(*) FROM (SELECT number_of_transfer FROM transfer_events GROUP BY 1 HAVING count(DISTINCT {" + ", ".join(f"'{c}': {c}" for c in _STABLE) + "}) > 1))" if t == "transfer_events" else "CAST(NULL AS BIGINT)"} AS n_conflicting_keys"""
+    for t in QUALITY_TABLES
+)
+
+IDENTIFIER_SHARING_SQL = """
+WITH links AS (
+  SELECT 'ip' AS kind, IP_event AS identifier, account_ID AS account FROM ip_info
+  UNION SELECT 'card', replace(credit_card_number, ' ', ''), account_number FROM card_info
+  UNION SELECT 'email', lower(trim(profile_email)), source_account_event FROM account_info
+  UNION SELECT 'phone', profile_phone, source_account_event FROM account_info
+)
+SELECT kind, identifier, count(DISTINCT account) AS n_accounts FROM links
+WHERE identifier IS NOT NULL AND account IS NOT NULL
+GROUP BY kind, identifier HAVING count(DISTINCT account) >= 2
+"""
