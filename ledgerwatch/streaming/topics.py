@@ -108,25 +108,36 @@ def stream_account_identity_latest(
     micro-batch upserts the changed keys into the identity table.
     """
     root = _root(spark, tables_dir, "stream_account_identity", out_dir)
-    c = ev.classify(ev.parsed_events(_records(spark, tables_dir, max_files_per_trigger)))
+    latest = identity_aggregate(_records(spark, tables_dir, max_files_per_trigger))
+    path = f"{root}/identity"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        sinks.merge_by_key(batch.sparkSession, identity_rows(batch), path, IDENTITY_KEY)
+
+    run_foreach_batch(latest, upsert, f"{root}/_checkpoints/identity", output_mode="update")
+    return sinks.read_merged(spark, path)
+
+
+def identity_aggregate(records: DataFrame) -> DataFrame:
+    """Per (account, relation) of update events: the latest update and the count.
+
+    Works on a stream or a batch of records alike.
+    """
+    c = ev.classify(ev.parsed_events(records))
     updates = ev.relationships(c.where(F.col("kind") != "transaction")).where(
         F.col("relation").isin(*ev.UPDATE_RELATIONS) & F.col("first").isNotNull()
     )
-    latest = updates.groupBy(F.col("first").alias("account"), "relation").agg(
+    return updates.groupBy(F.col("first").alias("account"), "relation").agg(
         F.max(F.struct("timestamp", "partition", "offset", "second")).alias("last"),
         F.count("*").alias("n_updates"),
     )
-    path = f"{root}/identity"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "account",
-            "relation",
-            F.col("last.second").alias("value"),
-            F.col("last.timestamp").alias("updated_at"),
-            "n_updates",
-        )
-        sinks.merge_by_key(batch.sparkSession, rows, path, IDENTITY_KEY)
 
-    run_foreach_batch(latest, upsert, f"{root}/_checkpoints/identity", output_mode="update")
-    return sinks.read_merged(spark, path)
+def identity_rows(aggregated: DataFrame) -> DataFrame:
+    return aggregated.select(
+        "account",
+        "relation",
+        F.col("last.second").alias("value"),
+        F.col("last.timestamp").alias("updated_at"),
+        "n_updates",
+    )
