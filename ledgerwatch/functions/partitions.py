@@ -58,7 +58,7 @@ def with_partition_hour(df, name: str = "hour_start"):
 
 
 def sql_part_int(column: str) -> str:
-    """SQL text of ``part_int`` for engines other than Spark (reference queries)."""
+    """SQL text of ``part_int`` for engines other than Spark (equivalent SQL)."""
     return (
         f"(CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]{{1,9}}') "
         f"THEN TRY_CAST(trim({column}) AS INTEGER) END)"
@@ -66,7 +66,7 @@ def sql_part_int(column: str) -> str:
 
 
 def sql_in_hour(hour: dt.datetime | str) -> str:
-    """SQL text of ``in_hour`` for reference queries."""
+    """SQL text of ``in_hour`` for equivalent SQL."""
     start = hour_start(hour)
     values = [start.year, start.month, start.day, start.hour]
     return " AND ".join(f"{sql_part_int(p)} = {v}" for p, v in zip(PARTITION_PARTS, values))

@@ -203,9 +203,9 @@ def laundering_chains(
     equal and a.time < b.time <= a.time + window. A chain's length is found
     by rounds of relaxation: each transfer takes one more than the best
     length among the transfers it follows. The transfers b can follow are
-    found with a window over (account, amount, time bucket) — a running
-    maximum over the preceding ``window`` of arrivals — so no (a, b) pair
-    is ever materialised. Rounds stop when no length changes.
+    found with running maxima over (account, amount, time bucket) in both
+    time directions, so no (a, b) pair is ever materialised and no sliding
+    frame is re-scanned. Rounds stop when no length changes.
     """
     w_us = window.days * DAY_US + window.seconds * 1_000_000 + window.microseconds
     v = transfer_versions(transfer_events).where(
@@ -223,27 +223,48 @@ def laundering_chains(
     state = _checkpointed(v.select("vid", F.lit(1).alias("len"), F.col("source_account").alias("first")))
     bucket = F.floor(F.col("us") / w_us)
     part = ["acct", "amount", "bucket"]
+    best_type = "struct<len:int,first:string>"
     for _ in range(max_rounds):
         cur = v.join(state, "vid")
         arrivals = cur.where(F.col("destination_account").isNotNull()).select(
-            F.col("destination_account").alias("acct"), "amount", "us",
-            F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
+            F.col("destination_account").alias("acct"), "amount", "us", bucket.alias("bucket"),
             F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("vid"),
             F.struct("len", "first").alias("best"),
         )
         probes = cur.select(
-            F.col("source_account").alias("acct"), "amount", "us", bucket.alias("bucket"),
-            F.lit(1).alias("kind"), "vid",
-            F.lit(None).cast("struct<len:int,first:string>").alias("best"),
+            F.col("source_account").alias("acct"), "amount", "us", "vid", bucket.alias("bucket"),
         )
-        frame = Window.partitionBy(*part).orderBy("us").rangeBetween(-w_us, -1)
-        relaxed = (
-            arrivals.unionByName(probes)
-            .withColumn("pred", F.max("best").over(frame))
+        # The window [t - w, t) of a probe at t in bucket B is the part of
+        # bucket B before t (a running maximum in time order) plus the part
+        # of bucket B - 1 at or after t - w (a running maximum in reverse time
+        # order, read at t - w). Both are single ordered passes.
+        same = arrivals.unionByName(
+            probes.select(*part, "us", F.lit(1).alias("kind"), "vid", F.lit(None).cast(best_type).alias("best"))
+        )
+        # At equal times a probe comes before the arrivals, which it must not see.
+        forward = Window.partitionBy(*part).orderBy(F.col("us"), F.col("kind").desc()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        in_bucket = (
+            same.withColumn("pred", F.max("best").over(forward))
+            .where(F.col("kind") == 1)
+            .select("vid", "pred")
+        )
+        shifted = probes.select(
+            "acct", "amount", (F.col("us") - w_us).alias("us"), (F.col("bucket") - 1).alias("bucket"),
+            F.lit(1).alias("kind"), "vid", F.lit(None).cast(best_type).alias("best"),
+        )
+        # Here arrivals at exactly t - w come first, since they count.
+        backward = Window.partitionBy(*part).orderBy(F.col("us").desc(), F.col("kind")).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        before_bucket = (
+            arrivals.unionByName(shifted)
+            .withColumn("pred", F.max("best").over(backward))
             .where(F.col("kind") == 1)
-            .groupBy("vid")
-            .agg(F.max("pred").alias("pred"))
+            .select("vid", "pred")
         )
+        relaxed = in_bucket.unionByName(before_bucket).groupBy("vid").agg(F.max("pred").alias("pred"))
         nxt = v.join(relaxed, "vid", "left").select(
             "vid",
             F.coalesce(F.col("pred.len") + 1, F.lit(1)).alias("len"),

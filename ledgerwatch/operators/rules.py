@@ -316,7 +316,7 @@ def rule_expired_card(transfer_events: DataFrame, cards: DataFrame) -> DataFrame
     )
 
 
-# Reference SQL: the transfer versions and per-number verdict shape shared
+# Equivalent SQL: the transfer versions and per-number verdict shape shared
 # by the rule queries below.
 _VERSIONS = """
 v AS (SELECT DISTINCT number_of_transfer, source_account, destination_account,
@@ -435,7 +435,7 @@ def _union_sql(parts: list[str]) -> str:
     )
 
 
-# Reference SQL of the verdict log with the default rules, and with all seven.
+# Equivalent SQL of the verdict log with the default rules, and with all seven.
 RISK_VERDICTS_SQL = _union_sql(
     [BLOCKED_SENDER_SQL, AMOUNT_SPIKE_SQL, BLOCKED_RECEIVER_SQL, LAUNDERING_SQL, _R7_MERGED]
 )

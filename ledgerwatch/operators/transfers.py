@@ -117,7 +117,7 @@ SELECT DISTINCT number_of_transfer, source_account, destination_account,
 FROM transfer_events
 """
 
-# Reference SQL of previous_activity.
+# Equivalent SQL of previous_activity.
 PREVIOUS_ACTIVITY_SQL = """
 WITH r AS (
   SELECT * FROM transfer_events
@@ -135,7 +135,7 @@ SELECT l.source_account, l.latest,
 FROM l
 """
 
-# Reference SQL of amount_history.
+# Equivalent SQL of amount_history.
 AMOUNT_HISTORY_SQL = """
 WITH v AS (
   SELECT DISTINCT number_of_transfer, source_account, destination_account,
@@ -157,7 +157,7 @@ FROM o WHERE rn = 1 AND n >= 2
 """
 
 
-# Reference SQL of the cards table (card edges of every valid hour).
+# Equivalent SQL of the cards table (card edges of every valid hour).
 CARD_TABLE_SQL = f"""
 SELECT DISTINCT e.account_id AS account_number, l.credit_card_number,
        CASE WHEN regexp_full_match(trim(e.expiration_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

@@ -141,7 +141,7 @@ def review_sample(
     return decisions.where(u < frac)
 
 
-# Reference SQL of transfer_decisions over a verdict log named ``verdicts``.
+# Equivalent SQL of transfer_decisions over a verdict log named ``verdicts``.
 DECISIONS_FROM_VERDICTS_SQL = """
 SELECT number_of_transfer,
        bool_and(approved) AS approved,

@@ -206,7 +206,7 @@ def custom_edge_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of the report queries at their default parameters.
+# Equivalent SQL of the report queries at their default parameters.
 _TS = "timezone('UTC', last_activity)"
 _WEEK = cal.previous_week(DEFAULT_AS_OF)
 _MONTH = cal.previous_month(DEFAULT_AS_OF)
@@ -264,7 +264,7 @@ SELECT CAST(position AS INTEGER) AS position, sender_ip, account_number, online_
 FROM ({BLOCKLIST_ROW_NUMBERS_SQL}) WHERE position <= 50
 """
 
-# Reference SQL of the data-quality queries.
+# Equivalent SQL of the data-quality queries.
 _BAD = f"{sql_partition_hour()} IS NULL"
 INVALID_PARTITION_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, year, month, day, hour, count(*) AS n_rows FROM {t} WHERE {_BAD} GROUP BY ALL"

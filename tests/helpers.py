@@ -1,4 +1,4 @@
-"""Shared test helpers: small tables, DuckDB reference runs, row comparison."""
+"""Shared test helpers: small tables, DuckDB runs of equivalent SQL, row comparison."""
 
 from __future__ import annotations
 

@@ -112,3 +112,21 @@ def test_vertex_degrees(spark):
     )
     got = {(r["vertex_type"], r["vertex_id"]): (r["out_degree"], r["in_degree"]) for r in graph.vertex_table([edges]).collect()}
     assert got == {("ACCOUNT", "a"): (2, 0), ("ACCOUNT", "b"): (0, 1), ("ACCOUNT", "c"): (0, 2)}
+
+
+def test_laundering_chains_random_match_brute_force(spark):
+    rnd = random.Random(9)
+    accts = ["A", "B", "C", "D", "E"]
+    rows, t = [], BASE
+    for i in range(120):
+        t = t + dt.timedelta(hours=rnd.choice([0, 1, 2, 6, 23, 24, 25]))
+        rows.append(tx(i, rnd.choice(accts), rnd.choice(accts), t, rnd.choice(["10.00", "20.00"])))
+    v = [(r[1], r[0], r[2], r[3], r[4]) for r in rows]  # number, src, dst, ts, amount
+    length = {}
+    for n, s, d, ts, a in sorted(v, key=lambda x: x[3]):
+        preds = [length[p[0]] for p in v if p[2] == s and p[4] == a and p[3] < ts <= p[3] + dt.timedelta(days=1)]
+        length[n] = 1 + max(preds, default=0)
+    want = {n: k for n, k in length.items() if k >= 3}
+    got = {r["number_of_transfer"]: r["chain_length"] for r in
+           graph.laundering_chains(spark.createDataFrame(rows, TRANSFER_EVENTS)).collect()}
+    assert got == want
