@@ -54,7 +54,7 @@ def test_streams_equal_batch_after_restart(spark, staged):
             "r_card": transactions.stream_rule_expired_card(spark, root, out_dir=outs["rules"]),
             "r_spike": transactions.stream_amount_spike(spark, root, out_dir=outs["rules"]),
             "r_vel": transactions.stream_velocity_rules(spark, root, out_dir=outs["rules"]),
-            "edges": transactions.stream_transfer_edges(spark, root, out_dir=outs["edges"], max_files_per_trigger=1),
+            "edges": transactions.stream_transfer_edges(spark, root, out_dir=outs["edges"]),
         }
 
     run_all()
