@@ -19,9 +19,12 @@ def lenient_text(binary: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """A JSON object as VARIANT; null for invalid JSON or a non-object value."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """A JSON object as VARIANT; null for invalid JSON or a non-object value.
+
+    Valid JSON text whose first non-blank character is ``{`` is an object,
+    which is cheaper to test than the type of the parsed value.
+    """
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
 
 def _path(path: str) -> str:

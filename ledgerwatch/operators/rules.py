@@ -80,12 +80,16 @@ def blocked_ips(blocklist: DataFrame) -> DataFrame:
     )
 
 
-def _ip_rule(transfer_events: DataFrame, blocklist: DataFrame, ip_col: str, rule_id: str) -> DataFrame:
+def ip_hits(transfer_events: DataFrame, blocklist: DataFrame, ip_col: str) -> DataFrame:
+    """Numbers with a version whose ``ip_col`` is on the blocklist."""
     listed = blocklist.select(F.col("sender_ip").alias("listed_ip")).distinct()
-    hits = transfer_events.join(
+    return transfer_events.join(
         listed, transfer_events[ip_col] == listed["listed_ip"], "left_semi"
     ).select(NUMBER, F.lit(True).alias("rejected"))
-    return per_number(transfer_events, hits, rule_id)
+
+
+def _ip_rule(transfer_events: DataFrame, blocklist: DataFrame, ip_col: str, rule_id: str) -> DataFrame:
+    return per_number(transfer_events, ip_hits(transfer_events, blocklist, ip_col), rule_id)
 
 
 def rule_blocked_sender(transfer_events: DataFrame, blocklist: DataFrame) -> DataFrame:
@@ -139,26 +143,28 @@ def rapid(p: DataFrame, window: dt.timedelta) -> Column:
     return F.col("prev_us") >= F.col("us") - F.lit(_micros(window))
 
 
+def dormant_hits(transfer_events: DataFrame, gap: dt.timedelta = dt.timedelta(days=365)) -> DataFrame:
+    p = previous_time(transfer_events)
+    return p.where(dormant(p, gap)).select(NUMBER, F.lit(True).alias("rejected"))
+
+
+def rapid_hits(transfer_events: DataFrame, window: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    p = previous_time(transfer_events)
+    return p.where(rapid(p, window)).select(NUMBER, F.lit(True).alias("rejected"))
+
+
 def rule_dormant_account(
     transfer_events: DataFrame, gap: dt.timedelta = dt.timedelta(days=365)
 ) -> DataFrame:
     """R2: the sender's previous transfer is more than ``gap`` older (strict)."""
-    p = previous_time(transfer_events)
-    rejected = p.where(dormant(p, gap)).select(
-        NUMBER, F.lit(True).alias("rejected")
-    )
-    return per_number(transfer_events, rejected, "R2")
+    return per_number(transfer_events, dormant_hits(transfer_events, gap), "R2")
 
 
 def rule_rapid_repeat(
     transfer_events: DataFrame, window: dt.timedelta = dt.timedelta(minutes=5)
 ) -> DataFrame:
     """R4: the sender's previous transfer is at most ``window`` older (inclusive)."""
-    p = previous_time(transfer_events)
-    rejected = p.where(rapid(p, window)).select(
-        NUMBER, F.lit(True).alias("rejected")
-    )
-    return per_number(transfer_events, rejected, "R4")
+    return per_number(transfer_events, rapid_hits(transfer_events, window), "R4")
 
 
 def earlier_amounts(versions: DataFrame, key: str = "email", time_col: str = "transaction_timestamp",
@@ -206,14 +212,17 @@ def spike(amount: Column, n_prev: Column, sum_prev: Column, factor: Decimal) ->
     return (n_prev >= 1) & (amount * n_prev >= F.lit(factor) * sum_prev)
 
 
-def rule_amount_spike(transfer_events: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFrame:
-    """R3: the amount is at least ``factor`` times the mean of the email's
-    earlier amounts."""
+def spike_hits(transfer_events: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFrame:
     h = earlier_amounts(transfer_versions(transfer_events))
-    rejected = h.where(
+    return h.where(
         spike(F.col("transaction_amount"), F.col("n_prev"), F.col("sum_prev"), factor)
     ).select(NUMBER, F.lit(True).alias("rejected"))
-    return per_number(transfer_events, rejected, "R3")
+
+
+def rule_amount_spike(transfer_events: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFrame:
+    """R3: the amount is at least ``factor`` times the mean of the email's
+    earlier amounts."""
+    return per_number(transfer_events, spike_hits(transfer_events, factor), "R3")
 
 
 def onward_matches(

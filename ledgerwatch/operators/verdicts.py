@@ -23,6 +23,52 @@ def merge_card_verdicts(r7: DataFrame) -> DataFrame:
     )
 
 
+CARD_RULE = "R7"
+
+
+def _hits(transfer_events: DataFrame, blocklist: DataFrame, rule_id: str) -> DataFrame:
+    build = {
+        "R1": lambda: rules.ip_hits(transfer_events, blocklist, "ip_sender"),
+        "R2": lambda: rules.dormant_hits(transfer_events),
+        "R3": lambda: rules.spike_hits(transfer_events),
+        "R4": lambda: rules.rapid_hits(transfer_events),
+        "R5": lambda: rules.ip_hits(transfer_events, blocklist, "ip_receiver"),
+        "R6": lambda: rules.onward_matches(transfer_events),
+    }
+    return build[rule_id]()
+
+
+def rule_flags(transfer_events: DataFrame, blocklist: DataFrame, rule_ids: list[str]) -> DataFrame:
+    """One row per transfer number with a ``rejected`` flag per rule.
+
+    The hits of every rule and one all-clear row per transfer row are
+    combined in a single aggregation by number, so judging several rules
+    shuffles the transfer numbers once, not once per rule.
+    """
+    clear = transfer_events.select(NUMBER, *[F.lit(False).alias(r) for r in rule_ids])
+    flags = clear
+    for r in rule_ids:
+        hit = _hits(transfer_events, blocklist, r)
+        flags = flags.unionByName(hit.select(NUMBER, *[F.lit(q == r).alias(q) for q in rule_ids]))
+    return flags.groupBy(NUMBER).agg(*[F.bool_or(r).alias(r) for r in rule_ids])
+
+
+def flag_verdicts(flags: DataFrame, rule_ids: list[str]) -> DataFrame:
+    """Verdict rows (number, rule, '', approved, status) from per-number flags."""
+    rows = flags.unpivot(NUMBER, rule_ids, "rule_id", "rejected")
+    approved = ~F.col("rejected")
+    status = F.when(approved, F.lit(rules.APPROVED))
+    for r in rule_ids:
+        status = status.when(F.col("rule_id") == r, F.lit(f"Not Approved - {rules.REJECT_REASONS[r]}"))
+    return rows.select(NUMBER, "rule_id", F.lit("").alias("subject"), approved.alias("approved"),
+                       status.alias("approval_status"))
+
+
+def _split(rule_ids) -> tuple[list[str], bool]:
+    ids = sorted(set(rule_ids))
+    return [r for r in ids if r != CARD_RULE], CARD_RULE in ids
+
+
 def rule_verdicts(
     transfer_events: DataFrame,
     blocklist: DataFrame,
@@ -30,22 +76,60 @@ def rule_verdicts(
     rule_ids: list[str] | tuple[str, ...] = tuple(rules.DEFAULT_RULES),
 ) -> DataFrame:
     """The union of the chosen rules' verdicts; every rule sees every transfer."""
-    build = {
-        "R1": lambda: rules.rule_blocked_sender(transfer_events, blocklist),
-        "R2": lambda: rules.rule_dormant_account(transfer_events),
-        "R3": lambda: rules.rule_amount_spike(transfer_events),
-        "R4": lambda: rules.rule_rapid_repeat(transfer_events),
-        "R5": lambda: rules.rule_blocked_receiver(transfer_events, blocklist),
-        "R6": lambda: rules.rule_laundering(transfer_events),
-        "R7": lambda: merge_card_verdicts(rules.rule_expired_card(transfer_events, cards)),
-    }
-    parts = [build[r]().select(*rules.VERDICT_COLUMNS) for r in sorted(set(rule_ids))]
+    plain, with_cards = _split(rule_ids)
+    parts = []
+    if plain:
+        parts.append(flag_verdicts(rule_flags(transfer_events, blocklist, plain), plain))
+    if with_cards:
+        parts.append(merge_card_verdicts(rules.rule_expired_card(transfer_events, cards)))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p.select(*out.columns))
     return out
 
 
+def decisions_for_rules(
+    transfer_events: DataFrame,
+    blocklist: DataFrame,
+    cards: DataFrame,
+    rule_ids: list[str] | tuple[str, ...] = tuple(rules.DEFAULT_RULES),
+) -> DataFrame:
+    """``transfer_decisions`` of the chosen rules' verdicts, computed from the
+    per-number flags and a per-number summary of the card verdicts, which
+    are both partitioned by number, so no verdict rows are shuffled again."""
+    plain, with_cards = _split(rule_ids)
+    flags = rule_flags(transfer_events, blocklist, plain)
+    if with_cards:
+        card = merge_card_verdicts(rules.rule_expired_card(transfer_events, cards)).groupBy(NUMBER).agg(
+            F.count_if(~F.col("approved")).alias("card_rejections"),
+            F.max_by("approval_status", "subject").alias("card_last"),
+        )
+        flags = flags.join(card, NUMBER, "left")
+    else:
+        flags = flags.select("*", F.lit(None).cast("bigint").alias("card_rejections"),
+                             F.lit(None).cast("string").alias("card_last"))
+    n_card = F.coalesce("card_rejections", F.lit(0))
+    n_rej = n_card
+    for r in plain:
+        n_rej = n_rej + F.col(r).cast("bigint")
+    last_plain = (
+        F.when(F.col(plain[-1]), F.lit(f"Not Approved - {rules.REJECT_REASONS[plain[-1]]}")).otherwise(
+            F.lit(rules.APPROVED)
+        )
+        if plain
+        else F.lit(None).cast("string")
+    )
+    rejected_rules = F.array(*[F.when(F.col(r), F.lit(r)) for r in plain],
+                             F.when(n_card > 0, F.lit(CARD_RULE)))
+    return flags.select(
+        NUMBER,
+        (n_rej == 0).alias("approved"),
+        n_rej.cast("bigint").alias("n_rejections"),
+        F.coalesce("card_last", last_plain).alias("last_status"),
+        F.array_sort(F.filter(rejected_rules, lambda x: x.isNotNull())).alias("rejected_rules"),
+    )
+
+
 def transfer_decisions(verdicts: DataFrame) -> DataFrame:
     """One decision per transfer: approved only when every verdict approves.
 

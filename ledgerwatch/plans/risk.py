@@ -148,12 +148,13 @@ def risk_verdicts_for_hour(
 def transfer_decisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One decision per transfer, replacing earlier decisions."""
     path = f"{_root(spark, tables_dir, out_dir)}/decisions"
-    verdicts.transfer_decisions(_verdicts(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    _decisions(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return verdicts.transfer_decisions(_verdicts(spark, tables_dir))
+    te, bl = _inputs(spark, tables_dir)
+    return verdicts.decisions_for_rules(te, bl, cards(spark, tables_dir))
 
 
 def rule_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
