@@ -209,3 +209,53 @@ def land_transaction_events(records: DataFrame) -> DataFrame:
     """Transaction events as a typed table, one row per transfer number."""
     rows = transaction_rows(classify(parsed_events(records)))
     return first_delivery(rows).select(*TRANSACTION_FIELDS)
+
+
+_KINDS_SQL = ", ".join(f"'{s.kind}'" for s in EVENT_SPECS)
+
+# Equivalent SQL of classify_events (DuckDB JSON functions).
+CLASSIFY_EVENTS_SQL = f"""
+WITH r AS (
+  SELECT topic, "partition", "offset", try(decode(value)) AS t
+  FROM topic_records WHERE topic = '{EVENTS_TOPIC}'
+), p AS (
+  SELECT *, CASE WHEN coalesce(try(json_type(t)) = 'OBJECT', false) THEN t END AS j FROM r
+), c AS (
+  SELECT *, json_extract_string(j, '$.event_type') AS et,
+         replace(lower(json_extract_string(j, '$.event_type')), ' ', '') AS norm
+  FROM p
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN norm IN ({_KINDS_SQL}) THEN norm END AS kind,
+       CASE WHEN j IS NULL THEN 'malformed_json'
+            WHEN et IS NULL THEN 'missing_type'
+            WHEN norm NOT IN ({_KINDS_SQL}) THEN 'unknown_type' END AS reason
+FROM c
+"""
+
+
+def _jpath(path: str) -> str:
+    return "$." + path
+
+
+def _message_sql(spec: EventSpec, position: int, msg: Message) -> str:
+    (k1, p1), (k2, p2) = msg.first, msg.second
+    return (
+        f"SELECT topic, \"partition\", \"offset\", {position} AS position, '{msg.relation}' AS relation, "
+        f"json_extract_string(j, '{_jpath(p1)}') AS first, json_extract_string(j, '{_jpath(p2)}') AS second, "
+        f"CAST(json_object('{k1}', json_extract(j, '{_jpath(p1)}'), '{k2}', json_extract(j, '{_jpath(p2)}')) AS VARCHAR) AS value "
+        f"FROM classified WHERE kind = '{spec.kind}'"
+    )
+
+
+# Equivalent SQL of extract_relationships, generated from the event specs.
+EXTRACT_RELATIONSHIPS_SQL = (
+    "WITH classified AS ("
+    + CLASSIFY_EVENTS_SQL.replace(
+        'SELECT topic, "partition", "offset",\n       CASE WHEN norm', 'SELECT topic, "partition", "offset", j,\n       CASE WHEN norm'
+    )
+    + ")\n"
+    + "\nUNION ALL\n".join(
+        _message_sql(spec, i, m) for spec in EVENT_SPECS for i, m in enumerate(spec.messages)
+    )
+)
