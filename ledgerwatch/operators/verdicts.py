@@ -245,3 +245,22 @@ n AS (SELECT number_of_transfer, rule_id, bool_or(NOT approved) AS rej FROM verd
 SELECT d.day, n.rule_id, count(*) AS n_transfers, count(*) FILTER (WHERE rej) AS n_rejected
 FROM n LEFT JOIN d USING (number_of_transfer) GROUP BY d.day, n.rule_id
 """
+
+ACCOUNT_RISK_SUMMARY_SQL = f"""
+WITH d AS ({TRANSFER_DECISIONS_SQL}),
+t AS (SELECT * FROM transfer_events WHERE source_account IS NOT NULL),
+pn AS (SELECT source_account, number_of_transfer, max(transaction_amount) AS amount,
+              min(transaction_timestamp) AS f, max(transaction_timestamp) AS l
+       FROM t GROUP BY source_account, number_of_transfer),
+vol AS (SELECT pn.source_account, count(*) AS n_transfers,
+               CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount,
+               count(*) FILTER (WHERE d.approved = false) AS n_rejected,
+               min(f) AS first_seen, max(l) AS last_seen
+        FROM pn LEFT JOIN d USING (number_of_transfer) GROUP BY pn.source_account),
+ips AS (SELECT source_account, count(DISTINCT ip_sender) AS n_ips,
+               bool_or(ip_sender IN (SELECT sender_ip FROM malicious_accounts)) AS blocked_ip
+        FROM t WHERE ip_sender IS NOT NULL GROUP BY source_account)
+SELECT vol.source_account, n_transfers, total_amount, n_rejected,
+       coalesce(n_ips, 0) AS n_ips, coalesce(blocked_ip, false) AS blocked_ip, first_seen, last_seen
+FROM vol LEFT JOIN ips USING (source_account)
+"""
