@@ -32,3 +32,17 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def read_serving_table(
+    spark: SparkSession, fmt: str, columns: list[str] | None = None, **options: str
+) -> DataFrame:
+    """A serving table through any Spark data source (Parquet folder, Cassandra,
+    JDBC, ...), optionally projected so only the needed columns are read."""
+    df = spark.read.format(fmt).options(**options).load()
+    return df.select(*columns) if columns else df
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the session catalog, by name."""
+    return spark.table(name)

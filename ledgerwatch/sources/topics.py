@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.schemas import TABLES, TOPIC_RECORDS
-from ledgerwatch.sources.sinks import table_exists
 
 
 def read_kafka_batch(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -72,4 +71,25 @@ def read_capture(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORDS).parquet(path)
 
 
-__all__ = ["read_kafka_batch", "read_kafka_stream", "stream_table", "read_capture", "table_exists"]
+
+
+def write_kafka_batch(messages: DataFrame, servers: str, topic: str) -> None:
+    """Write rows with ``value`` (and optionally ``key``) to a topic as one batch."""
+    (
+        messages.write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def write_kafka_stream(messages: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Continuously publish a stream of ``value`` rows to a topic, with a checkpoint."""
+    return (
+        messages.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .start()
+    )

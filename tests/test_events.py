@@ -119,3 +119,22 @@ def test_decode_and_route_edge_messages(spark):
     assert decoded[3]["src"] is None and decoded[3]["props"] is None
     routed = {r["offset"]: r["target_table"] for r in em.route_edges(spark, em.decode_edge_messages(rows)).collect()}
     assert routed == {0: "ip_used_by_account_online", 1: "unrouted", 2: "unrouted", 3: "unrouted"}
+
+
+def test_users_export_round_trip(spark, out_dir):
+    from decimal import Decimal
+
+    from ledgerwatch.sources import csv_files
+
+    # Made-up users for the test.
+    users = spark.createDataFrame(
+        [("10.0.0.1", "012345678", True, Decimal("10.50"), None, "Linux"),
+         ("10.0.0.2", "000000001", False, None, "Online", None)],
+        "sender_ip string, account_number string, is_malicious boolean, "
+        "money_transfer_amount decimal(18,2), online_status string, operating_system string",
+    )
+    csv_files.export_users_csv(users, f"{out_dir}/users")
+    back = csv_files.read_users_csv(spark, f"{out_dir}/users")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, users.collect()))
+    header = spark.read.text(f"{out_dir}/users").first()[0]
+    assert header == ",".join(csv_files.USERS_DISPLAY_HEADERS)
