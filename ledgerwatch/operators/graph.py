@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,7 +162,7 @@ def blocked_exposure_two_hop(transfer_events: DataFrame, blocklist: DataFrame) -
         .select(F.col("source_account").alias("account"))
         .distinct()
     )
-    edges = _undirected_transfer_edges(transfer_events).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = _undirected_transfer_edges(transfer_events)
     seed_adjacent = (
         edges.join(seeds.withColumnRenamed("account", "b"), "b")
         .groupBy(F.col("a").alias("account"))

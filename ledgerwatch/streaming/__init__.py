@@ -8,6 +8,7 @@ each micro-batch touches, with idempotent keyed merges, so a replayed
 micro-batch changes nothing.
 
 Every job runs with ``trigger(availableNow=True)`` by default, processing
-what has arrived and stopping; a scheduler or a long-running trigger keeps
-it current.
+what has arrived and stopping, which suits a scheduler. With
+``available_now=False`` the query keeps running in the background and the
+job returns its sink table at once.
 """

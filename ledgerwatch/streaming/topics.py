@@ -23,7 +23,8 @@ def _records(spark: SparkSession, tables_dir: str, max_files: int | None) -> Dat
 
 
 def stream_relationships(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
     """Relationship messages of the events topic, continuously, with rejects
     quarantined; returns the messages written so far."""
@@ -38,14 +39,14 @@ def stream_relationships(
         "second",
         F.col("value_json").alias("value"),
     )
-    run_to_parquet(messages, f"{root}/messages", f"{root}/_checkpoints/messages")
+    run_to_parquet(messages, f"{root}/messages", f"{root}/_checkpoints/messages", available_now=available_now)
     rejects = classified.where(F.col("reason").isNotNull()).select(
         *ev.RECORD_KEY,
         "reason",
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw_value"),
         "event_type",
     )
-    run_to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
+    run_to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine", available_now=available_now)
     return spark.read.parquet(f"{root}/messages").select(*ev.MESSAGE_COLUMNS)
 
 
@@ -60,17 +61,19 @@ def stream_route_edges(
     registry: dict[str, str] | None = None,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
     """Edge messages stored in their routed tables, continuously."""
     root = _root(spark, tables_dir, "stream_route_edges", out_dir)
     decoded = em.decode_edge_messages(_records(spark, tables_dir, max_files_per_trigger))
     routed = em.route_edges(spark, decoded, registry)
-    run_to_parquet(routed, f"{root}/routed", f"{root}/_checkpoints/routed", ["target_table"])
+    run_to_parquet(routed, f"{root}/routed", f"{root}/_checkpoints/routed", ["target_table"], available_now)
     return spark.read.parquet(f"{root}/routed").select(*em.ROUTED_COLUMNS)
 
 
 def stream_event_type_counts(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
     """Records per one-hour arrival window and label, kept current.
 
@@ -91,7 +94,7 @@ def stream_event_type_counts(
             "overwrite"
         ).parquet(path)
 
-    run_foreach_batch(counts, write, f"{root}/_checkpoints/counts", output_mode="complete")
+    run_foreach_batch(counts, write, f"{root}/_checkpoints/counts", "complete", available_now)
     return spark.read.parquet(path)
 
 
@@ -99,7 +102,8 @@ IDENTITY_KEY = ["account", "relation"]
 
 
 def stream_account_identity_latest(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
     """Each account's current email, card, IP and phone from update events.
 
@@ -114,7 +118,7 @@ def stream_account_identity_latest(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.merge_by_key(batch.sparkSession, identity_rows(batch), path, IDENTITY_KEY)
 
-    run_foreach_batch(latest, upsert, f"{root}/_checkpoints/identity", output_mode="update")
+    run_foreach_batch(latest, upsert, f"{root}/_checkpoints/identity", "update", available_now)
     return sinks.read_merged(spark, path)
 
 

@@ -123,6 +123,7 @@ def run_transaction_rules(
     tables_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> str:
     """Stream the events topic and keep the four rule sinks current.
 
@@ -158,48 +159,49 @@ def run_transaction_rules(
         no_account = velocity_verdicts(mine.where(F.col("account").isNull()))
         sinks.merge_by_key(s, no_account, f"{root}/velocity", [NUMBER, "rule_id"])
 
-    run_foreach_batch(records, process, f"{root}/_checkpoints/rules")
+    run_foreach_batch(records, process, f"{root}/_checkpoints/rules", available_now=available_now)
     return root
 
 
-def _rule_output(spark, tables_dir, name, out_dir, max_files_per_trigger) -> DataFrame:
-    root = run_transaction_rules(spark, tables_dir, out_dir, max_files_per_trigger)
+def _rule_output(spark, tables_dir, name, out_dir, max_files_per_trigger, available_now=True) -> DataFrame:
+    root = run_transaction_rules(spark, tables_dir, out_dir, max_files_per_trigger, available_now)
     path = f"{root}/{name}"
     if not sinks.table_exists(spark, path):
         return None
     return sinks.read_merged(spark, path)
 
 
-def stream_rule_blocked_ips(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None) -> DataFrame:
+def stream_rule_blocked_ips(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None, available_now=True) -> DataFrame:
     """R1 and R5 on streamed transactions against the static blocklist."""
-    return _rule_output(spark, tables_dir, "blocked_ips", out_dir, max_files_per_trigger).select(
+    return _rule_output(spark, tables_dir, "blocked_ips", out_dir, max_files_per_trigger, available_now).select(
         NUMBER, "rule_id", "approved", "approval_status"
     )
 
 
-def stream_rule_expired_card(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None) -> DataFrame:
+def stream_rule_expired_card(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None, available_now=True) -> DataFrame:
     """R7 on streamed transactions against the static cards table."""
-    return _rule_output(spark, tables_dir, "expired_card", out_dir, max_files_per_trigger).select(
+    return _rule_output(spark, tables_dir, "expired_card", out_dir, max_files_per_trigger, available_now).select(
         NUMBER, "subject", "expiration_date", "approved", "approval_status"
     )
 
 
-def stream_amount_spike(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None) -> DataFrame:
+def stream_amount_spike(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None, available_now=True) -> DataFrame:
     """R3 on streamed transactions by event time, history kept across batches."""
-    return _rule_output(spark, tables_dir, "amount_spike", out_dir, max_files_per_trigger).select(
+    return _rule_output(spark, tables_dir, "amount_spike", out_dir, max_files_per_trigger, available_now).select(
         NUMBER, "approved", "approval_status"
     )
 
 
-def stream_velocity_rules(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None) -> DataFrame:
+def stream_velocity_rules(spark: SparkSession, tables_dir: str, out_dir=None, max_files_per_trigger=None, available_now=True) -> DataFrame:
     """R2 and R4 on streamed transactions by event time, per account."""
-    return _rule_output(spark, tables_dir, "velocity", out_dir, max_files_per_trigger).select(
+    return _rule_output(spark, tables_dir, "velocity", out_dir, max_files_per_trigger, available_now).select(
         NUMBER, "rule_id", "approved", "approval_status"
     )
 
 
 def stream_transfer_edges(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
     """Keep the transfer edge table current from appended event files.
 
@@ -215,7 +217,7 @@ def stream_transfer_edges(
     lookup = read_table(spark, tables_dir, "account_info")
     valid = events.where(F.col("hour_start").isNotNull())
     edges = sinks.add_hour_parts(enrich(TRANSFER, valid, lookup, keep=["hour_start"])).drop("hour_start")
-    run_to_parquet(edges, f"{root}/transfer_edges", f"{root}/_checkpoints/edges", sinks.HOUR_PARTS)
+    run_to_parquet(edges, f"{root}/transfer_edges", f"{root}/_checkpoints/edges", sinks.HOUR_PARTS, available_now)
     invalid = events.where(F.col("hour_start").isNull()).drop("hour_start")
-    run_to_parquet(invalid, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
+    run_to_parquet(invalid, f"{root}/quarantine", f"{root}/_checkpoints/quarantine", available_now=available_now)
     return spark.read.parquet(f"{root}/transfer_edges").select(*TRANSFER.names)
