@@ -120,10 +120,15 @@ def previous_time(
     in_day = Window.partitionBy(key, "day").orderBy("us").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    rows = rows.withColumn("day_prev_us", F.max("us").over(in_day))
+    whole_day = Window.partitionBy(key, "day")
+    rows = rows.withColumn("day_prev_us", F.max("us").over(in_day)).withColumn(
+        "day_max", F.max("us").over(whole_day)
+    )
+    # The per-day table comes from the windowed rows themselves, which are
+    # already partitioned by (key, day): no second scan or shuffle of the rows.
     days = (
         rows.groupBy(key, "day")
-        .agg(F.max("us").alias("day_max"))
+        .agg(F.max("day_max").alias("day_max"))
         .withColumn(
             "before_day_us",
             F.lag("day_max").over(Window.partitionBy(key).orderBy("day")),
@@ -184,15 +189,17 @@ def earlier_amounts(versions: DataFrame, key: str = "email", time_col: str = "tr
         Window.unboundedPreceding, Window.currentRow
     )
     peers = Window.partitionBy(key, "day", time_col, NUMBER)
+    whole_day = Window.partitionBy(key, "day")
     v = v.withColumn(
         "day_n", F.count("*").over(upto) - F.count("*").over(peers)
     ).withColumn(
         "day_sum", F.sum(amount_col).over(upto) - F.sum(amount_col).over(peers)
-    )
+    ).withColumn("dn", F.count("*").over(whole_day)).withColumn("ds", F.sum(amount_col).over(whole_day))
     before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # Day totals come from the windowed rows, already partitioned by (key, day).
     days = (
         v.groupBy(key, "day")
-        .agg(F.count("*").alias("dn"), F.sum(amount_col).alias("ds"))
+        .agg(F.max("dn").alias("dn"), F.max("ds").alias("ds"))
         .select(
             key,
             "day",
