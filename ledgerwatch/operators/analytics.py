@@ -133,13 +133,22 @@ def approx_amount_quantiles(transfer_events: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_distinct_senders_per_day(transfer_events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows per UTC day, and estimated distinct sending accounts and sender IPs."""
+def approx_distinct_senders_per_day(transfer_events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Rows per UTC day, and estimated distinct sending accounts and sender IPs.
+
+    HLL sketches with 2^16 buckets (relative standard error about 0.4%, so
+    2% is about five standard errors). A sketch stays a compact list of
+    hashes while a day has few values, so small days cost little.
+    """
     t = transfer_events.where(F.col("transaction_timestamp").isNotNull())
+
+    def estimate(c: str):
+        return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))).cast("bigint")
+
     return t.groupBy(F.to_date("transaction_timestamp").alias("day")).agg(
         F.count("*").alias("n_rows"),
-        F.approx_count_distinct("source_account", rsd).alias("n_accounts"),
-        F.approx_count_distinct("ip_sender", rsd).alias("n_ips"),
+        F.coalesce(estimate("source_account"), F.lit(0)).alias("n_accounts"),
+        F.coalesce(estimate("ip_sender"), F.lit(0)).alias("n_ips"),
     )
 
 
