@@ -24,16 +24,19 @@ def run_to_parquet(
     writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = checkpointed(writer, checkpoint, available_now).start()
+    return _wait(checkpointed(writer, checkpoint, available_now).start(), available_now)
+
+
+def _wait(query, available_now: bool):
+    """Until caught up: wait for the end; continuous: wait for the data already there."""
     if available_now:
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
     return query
 
 
 def run_foreach_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "append", available_now: bool = True):
     """Hand every micro-batch to ``fn(batch_df, batch_id)``; ``fn`` must be idempotent."""
     writer = df.writeStream.foreachBatch(fn).outputMode(output_mode)
-    query = checkpointed(writer, checkpoint, available_now).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _wait(checkpointed(writer, checkpoint, available_now).start(), available_now)
