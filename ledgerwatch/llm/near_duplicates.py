@@ -7,9 +7,8 @@ order, which is used twice before anything is compared:
 1. by hash: the first part of each set must overlap in several n-grams;
 2. by rarity: of those, one of the rarest in each set must be the same.
 
-A set whose rarest n-grams occur nowhere else is done; ordinary texts end
-here. The rest is compared exactly, first with one set for every cluster and
-then across clusters where the distances seen so far leave a link possible.
+A set whose rarest n-grams occur nowhere else is done; ordinary texts end here.
+The rest is compared exactly, by how each set differs from a common centre.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.passages import mix
@@ -30,7 +29,7 @@ from ledgerwatch.session import enable_checkpoints
 
 SLICE_BYTES = 4 << 20
 #: Percent of a set that its first part must share with a partner's, beyond one n-gram.
-SLACK = 5
+SLACK = 10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,7 +94,9 @@ def _full_sets(words_each: int):
 
 
 def candidate_grams(sets: DataFrame) -> DataFrame:
-    """The n-grams (``gram``) under which each set (``set_id``) may meet a partner."""
+    """The n-grams (``gram``) under which each set (``set_id``) may meet a partner, and
+    the ``centre`` of all sets that meet there: the one with most of its n-grams in
+    other texts too, as the original of many edited copies has."""
     grams = sets.where("n_shingles > 0").select("set_id", F.explode("part").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
     common = (
@@ -107,63 +108,92 @@ def candidate_grams(sets: DataFrame) -> DataFrame:
     sizes = sets.groupBy("set_id").agg(F.first("needed").alias("needed"), F.first(F.size("part")).alias("size"))
     left = F.col("needed") - (F.col("size") - F.size("common"))
     kept = common.join(sizes, "set_id").where(left > 0)
-    rare = stored(kept.select("set_id", F.explode(F.slice("common", F.lit(1), left)).alias("one")).select("set_id", "one.gram"))
-    met = rare.groupBy("gram").agg(F.min("set_id").alias("least"), F.count("*").alias("sets")).where("sets > 1")
-    return stored(rare.join(met, "gram"))
+    typical = (F.size("common") / F.col("size")).alias("typical")
+    one = F.explode(F.slice("common", F.lit(1), left)).alias("one")
+    rare = stored(kept.select("set_id", typical, one).select("set_id", "typical", "one.gram"))
+    met = rare.groupBy("gram").agg(
+        F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"), F.count("*").alias("sets")
+    )
+    return stored(rare.join(met.where("sets > 1").drop("sets"), "gram").drop("typical"))
 
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlap of the sets ``a`` and ``b`` of each pair: adds ``shared`` and ``either``."""
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Both sets of each pair ``a, b``, as ``a_grams`` and ``b_grams``."""
     left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams")), "a")
-    both = left.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams")), "b")
-    shared = F.size(F.array_intersect("a_grams", "b_grams")).cast("long")
-    return both.withColumn("shared", shared).select(
-        *pairs.columns, "shared", (F.size("a_grams") + F.size("b_grams") - F.col("shared")).alias("either")
-    )
+    return left.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams")), "b")
 
 
-def linked(percent: int) -> Column:
-    return F.col("shared") * 100 >= F.col("either") * percent
+def common_centres(met: DataFrame) -> DataFrame:
+    """``met`` with one centre for as many groups as possible: the one that most of
+    a group's sets would choose, each by most of its n-grams."""
+    votes = met.groupBy("set_id", "centre").agg(F.count("*").alias("votes"))
+    choice = votes.groupBy("set_id").agg(F.max(F.struct("votes", "centre"))["centre"].alias("choice"))
+    counted = met.drop("centre").join(choice, "set_id").groupBy("gram", "choice").agg(F.count("*").alias("sets"))
+    best = counted.groupBy("gram").agg(F.max(F.struct("sets", "choice"))["choice"].alias("centre"))
+    return stored(met.select("gram", "set_id").join(best, "gram"))
 
 
 def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between sets that meet in an n-gram of ``met``, enough of
-    them that every pair of similar sets is connected.
-
-    Every set is compared with one centre, the least set of the largest group it
-    is in. Sets linked to a centre are a star; sets of different stars can only be
-    similar if their centres are no further apart than their distances to them and
-    the distance of a link allow, as Jaccard distance is a metric.
+    them that every two similar sets are connected.
+
+    Sets are not compared with each other but with the centre of their group. Let
+    ``apart`` be the number of n-grams in which a set differs from the centre. Two
+    sets are similar if they differ in at most ``(100 - percent) / (100 + percent)`` of
+    their sizes' sum, so with ``excess = (100 + percent) * apart - (100 - percent) * size``:
+
+    * sets whose excesses add up to 0 or less are similar. It is enough to link each
+      with the hub, the set of least excess;
+    * any others are similar only if at least ``(excess + excess) / 2 (100 + percent)``
+      of their differences from the centre are the same. Few sets differ alike, so a
+      join on the differences, rarest first, leaves few pairs to compare.
     """
-    centre = met.groupBy("set_id").agg(F.max(F.struct("sets", "gram", "least"))["least"].alias("centre"))
-    compared = distances(centre.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")), sets)
-    spokes = stored(compared.where(linked(percent)).select("a", "b", (1 - F.col("shared") / F.col("either")).alias("away")))
-
-    stars = met.join(spokes.withColumnRenamed("a", "set_id"), "set_id", "left").select(
-        "gram", "set_id", F.coalesce("b", "set_id").alias("centre"), F.coalesce("away", F.lit(0.0)).alias("away")
+    scale, kept = 100 + percent, 100 - percent
+    met = common_centres(met)
+    members = met.select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+    size, shared = F.size("a_grams"), F.size(F.array_intersect("a_grams", "b_grams"))
+    measured = stored(
+        compare(members, sets)
+        .select("a", "b", size.alias("size"), (size + F.size("b_grams") - 2 * shared).cast("long").alias("apart"))
+        .withColumn("excess", scale * F.col("apart") - kept * F.col("size"))
+    )
+    hubs = measured.groupBy("b").agg(F.min(F.struct("excess", "a")).alias("hub"))
+    measured = measured.join(hubs, "b").withColumn("out", F.col("excess") + F.col("hub.excess") > 0)
+    spokes = measured.where("not out and a != hub.a").select("a", F.col("hub.a").alias("b"))
+
+    # Groups that their hub connects, or with one set beside the centre, are done.
+    open_groups = (
+        met.join(measured.select(F.col("a").alias("set_id"), F.col("b").alias("centre"), "out"), ["set_id", "centre"])
+        .groupBy("gram").agg(F.count("*").alias("sets"), F.max("out").alias("any_out"))
+        .where("any_out and sets > 1").select("gram")
+    )
+    members = met.join(open_groups, "gram").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+    differences = F.array_union(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams"))
+    differing = stored(compare(members, sets).select("a", "b", F.explode(differences).alias("gram")))
+    counts = differing.groupBy("b", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Differences of one set alone are the rarest and come first; only their number counts.
+    ordered = (
+        differing.join(counts, ["b", "gram"]).groupBy("a", "b")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
+        .join(measured, ["a", "b"])
+        .select("a", "b", "excess", "out", "apart", F.col("hub.excess").alias("least"), F.posexplode("grams").alias("place", "one"), F.size("grams").alias("n"))
+        .withColumn("after", F.col("n") - F.col("place"))
     )
-    # A group within one star needs no more comparison.
-    several = stars.groupBy("gram").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low != high")
-    stars = stored(stars.join(several.select("gram"), "gram"))
-    reach = stars.groupBy("gram", "centre").agg(F.max("away").alias("reach"))
-    facing = (
-        reach.alias("x").join(reach.alias("y"), "gram").where("x.centre < y.centre")
-        .groupBy(F.col("x.centre").alias("a"), F.col("y.centre").alias("b"))
-        .agg(F.max(F.col("x.reach") + F.col("y.reach")).alias("reach"))
+    # The least excess of a partner: the hub's, or for sets with the hub that of one without it.
+    partner = F.when(F.col("out"), F.col("least")).otherwise(-F.col("least"))
+    ordered = stored(
+        ordered.where(F.col("after") * 2 * scale >= F.col("excess") + partner).select("a", "b", "excess", "out", "after", "one.gram")
     )
-    allowed = 1 - percent / 100 + 1e-9
-    apart = 1 - F.col("shared") / F.col("either")
-    close = stored(distances(facing, sets).where(apart <= F.col("reach") + allowed).withColumn("apart", apart))
-    x = stars.select("gram", F.col("set_id").alias("p"), F.col("centre").alias("a"), F.col("away").alias("p_away"))
-    y = stars.select("gram", F.col("set_id").alias("q"), F.col("centre").alias("b"), F.col("away").alias("q_away"))
-    across = (
-        x.join(close.select("a", "b", "apart"), "a")
-        .join(y, ["gram", "b"])
-        .where(F.col("apart") <= F.col("p_away") + F.col("q_away") + allowed)
-        .select(F.col("p").alias("a"), F.col("q").alias("b"))
-        .distinct()
+    x, y = ordered.alias("x"), ordered.alias("y")
+    alike = (
+        (F.col("x.b") == F.col("y.b")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.a") < F.col("y.a"))
+        & (F.col("x.out") | F.col("y.out"))
+        & (F.least("x.after", "y.after") * 2 * scale >= F.col("x.excess") + F.col("y.excess"))
     )
-    return spokes.select("a", "b").unionByName(distances(across, sets).where(linked(percent)).select("a", "b"))
+    pairs = x.join(y, alike).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
+    either = F.size(F.array_union("a_grams", "b_grams"))
+    found = compare(pairs, sets).where(shared * 100 >= either * percent).select("a", "b")
+    return spokes.unionByName(found)
 
 
 def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
