@@ -29,7 +29,7 @@ from ledgerwatch.session import enable_checkpoints
 
 SLICE_BYTES = 4 << 20
 #: Percent of a set that its first part must share with a partner's, beyond one n-gram.
-SLACK = 10
+SLACK = 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,7 +164,8 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Groups that their hub connects, or with one set beside the centre, are done.
     open_groups = (
         met.join(measured.select(F.col("a").alias("set_id"), F.col("b").alias("centre"), "out"), ["set_id", "centre"])
-        .groupBy("gram").agg(F.count("*").alias("sets"), F.max("out").alias("any_out"))
+        .groupBy("gram")
+        .agg(F.count_if(F.col("set_id") != F.col("centre")).alias("sets"), F.max("out").alias("any_out"))
         .where("any_out and sets > 1").select("gram")
     )
     members = met.join(open_groups, "gram").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
