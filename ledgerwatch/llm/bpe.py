@@ -23,7 +23,7 @@ from ledgerwatch.llm.text import list_array, text_slices, utf8
 
 #: White space as the vocabulary's split pattern means it, but for the plain space.
 _BLANKS = regex.compile(r"[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 def byte_characters() -> list[str]:

@@ -27,7 +27,6 @@ from ledgerwatch.llm.text import list_array, text_slices, utf8, word_hashes
 from ledgerwatch.operators.graph import connected_components
 from ledgerwatch.session import enable_checkpoints
 
-SLICE_BYTES = 4 << 20
 #: Percent of a set that its first part must share with a partner's, beyond one n-gram.
 SLACK = 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -62,10 +61,10 @@ def first_part(size: int, percent: int) -> tuple[int, int]:
     return part, part - common * SLACK // 100
 
 
-def _describe(texts_column: str, words_each: int, percent: int):
+def _describe(words_each: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, texts_column, SLICE_BYTES):
-            sets = ngram_sets(utf8(batch.column(texts_column)), words_each)
+        for batch in text_slices(batches):
+            sets = ngram_sets(utf8(batch.column("text")), words_each)
             parts = [first_part(len(s), percent) if len(s) else (0, 0) for s in sets]
             grams = np.concatenate([s[:n] for s, (n, _) in zip(sets, parts, strict=True)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -85,7 +84,7 @@ def _describe(texts_column: str, words_each: int, percent: int):
 
 def _full_sets(words_each: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+        for batch in text_slices(batches):
             sets = ngram_sets(utf8(batch.column("text")), words_each)
             grams = list_array(pa.array(np.concatenate(sets).view(np.int64)), [len(s) for s in sets])
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), grams], ["set_id", "grams"])
@@ -204,7 +203,7 @@ def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     keyed = docs.select("doc_id", "text", row_ref().alias("ref"))
     sets = stored(
         keyed.mapInArrow(
-            _describe("text", words_each, percent),
+            _describe(words_each, percent),
             f"doc_id {doc_id}, ref long, n_shingles long, set_id long, needed int, part array<long>",
         )
     )

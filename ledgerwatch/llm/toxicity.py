@@ -93,14 +93,15 @@ def fit(
     toxic; it keeps them from teaching the model random words.
     """
     bags = Sentences.of(texts)
-    sentence = np.repeat(np.arange(len(bags.lengths)), bags.lengths)
-    text = np.repeat(np.arange(len(texts)), bags.per_text)
-    seen = np.unique(np.stack([bags.features, text[sentence]]), axis=1)[0]
+    sentence = np.repeat(np.arange(len(bags.lengths), dtype=np.int32), bags.lengths)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), bags.per_text)
+    seen = np.unique(text[sentence] * np.int64(BUCKETS) + bags.features) % BUCKETS
     known = np.flatnonzero(np.bincount(seen, minlength=BUCKETS) >= min_texts)
-    column = np.full(BUCKETS, -1)
+    column = np.full(BUCKETS, -1, np.int32)
     column[known] = np.arange(len(known))
     feature = column[bags.features]
     sentence, feature = sentence[feature >= 0], feature[feature >= 0]
+    del seen
 
     n = len(bags.lengths)
     w, bias = np.zeros(len(known) + 1), -5.0
@@ -124,7 +125,7 @@ def fit(
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, per_label: int = 2500, max_bytes: int = 30_000
+    docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_bytes: int = 20_000
 ) -> ToxicityModel:
     """Fit the model on a sample of ``docs`` labelled by ``labels`` (``doc_id``,
     ``label`` 0 or 1): at most ``per_label`` texts of each label, none longer
