@@ -80,7 +80,7 @@ def fit(
     texts: list[bytes],
     labels: np.ndarray,
     importance: np.ndarray,
-    rounds: int = 100,
+    rounds: int = 125,
     min_texts: int = 4,
     wrong_labels: float = 0.05,
     shrink: float = 3e-5,
@@ -118,7 +118,8 @@ def fit(
         grad[:-1] -= shrink * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         spread = 0.99 * spread + 0.01 * grad**2
-        w = w + 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-7)
+        # Small steps first: all words of a sentence move together until they differ.
+        w = w + 0.2 * min(1, step / 50) * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-7)
     weights = np.zeros(BUCKETS)
     weights[known] = w[:-1]
     return ToxicityModel(weights, float(bias + w[-1]))
