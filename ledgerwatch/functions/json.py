@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARKER = "end of value"
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -19,12 +20,17 @@ def lenient_text(binary: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """A JSON object as VARIANT; null for invalid JSON or a non-object value.
+    """A JSON object as VARIANT; null for invalid JSON, a non-object value or text
+    after the object.
 
-    Valid JSON text whose first non-blank character is ``{`` is an object,
-    which is cheaper to test than the type of the parsed value.
+    Spark's parser stops at the end of the first value. So the text is parsed as
+    the first element of an array, and counts only if the array's second element
+    is the marker put there. Valid JSON text whose first non-blank character is
+    ``{`` is an object, which is cheaper to test than the type of the parsed value.
     """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    whole = text.rlike(r"^\s*\{") & (F.try_variant_get(array, "$[1]", "string") == END_MARKER)
+    return F.when(whole, F.variant_get(array, "$[0]", "variant"))
 
 
 def _path(path: str) -> str:
@@ -60,6 +66,11 @@ def integer_field(v: Column, path: str) -> Column:
     return F.when(field_kind(v, path).isin(*INTEGER_KINDS), field_as(v, path, "bigint"))
 
 
+def number_field(v: Column, path: str, type_name: str) -> Column:
+    """A field as ``type_name`` only when it is a JSON number."""
+    return F.when(field_kind(v, path).rlike("INT$|^DECIMAL|^DOUBLE$|^FLOAT$"), field_as(v, path, type_name))
+
+
 def object_field(v: Column, path: str) -> Column:
     """A field as VARIANT only when it is a JSON object."""
     f = field(v, path)

@@ -12,17 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import enable_checkpoints
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     cols = df.columns
+    enable_checkpoints(df.sparkSession)
+    # Sizes and positions must come from one copy: range bounds are drawn from a
+    # sample, so sorting again may put rows into other partitions.
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         *cols,
         F.shiftright("_mid", 33).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)).alias("_local"),
-    )
+    ).checkpoint()
     sizes = tagged.groupBy("_pid").agg((F.max("_local") + 1).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -19,9 +19,7 @@ from ledgerwatch.schemas import PARTITION_PARTS
 def part_int(name: str) -> Column:
     """A partition part as an integer, or null when it is not one."""
     text = F.trim(F.col(name))
-    return F.when(
-        text.rlike(r"^[+-]?[0-9]{1,9}$"), text.cast("int")
-    )
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
 def partition_hour() -> Column:

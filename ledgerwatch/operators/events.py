@@ -181,7 +181,7 @@ def transaction_rows(classified: DataFrame) -> DataFrame:
         js.string_field(v, "account").alias("account"),
         js.string_field(v, "ip_sender").alias("ip_sender"),
         js.string_field(v, "ip_receiver").alias("ip_receiver"),
-        js.field_as(v, "amount_of_transfer", "decimal(18,2)").alias("amount_of_transfer"),
+        js.number_field(v, "amount_of_transfer", "decimal(18,2)").alias("amount_of_transfer"),
         js.string_field(v, "email").alias("email"),
         js.field_text(props, "os").alias("os"),
         js.field_text(props, "browser").alias("browser"),

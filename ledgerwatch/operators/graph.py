@@ -83,7 +83,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest node id) of every node, by min-label
     propagation with pointer jumping.
 
@@ -95,7 +95,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = _checkpointed(both.distinct())
     labels = _checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label"
         )
@@ -194,7 +194,6 @@ def laundering_chains(
     transfer_events: DataFrame,
     window: dt.timedelta = dt.timedelta(days=1),
     min_length: int = 3,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Longest chain of onward transfers of the same amount ending at each transfer.
 
@@ -223,7 +222,7 @@ def laundering_chains(
     bucket = F.floor(F.col("us") / w_us)
     part = ["acct", "amount", "bucket"]
     best_type = "struct<len:int,first:string>"
-    for _ in range(max_rounds):
+    while True:
         cur = v.join(state, "vid")
         arrivals = cur.where(F.col("destination_account").isNotNull()).select(
             F.col("destination_account").alias("acct"), "amount", "us", bucket.alias("bucket"),
@@ -287,7 +286,6 @@ def risk_propagation_rank(
     blocklist: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-13,
-    max_rounds: int = 300,
     min_score: float = 1e-9,
 ) -> DataFrame:
     """Random walk with restart at blocklisted accounts (personalised PageRank).
@@ -324,7 +322,8 @@ def risk_propagation_rank(
         r.join(has_out, "node", "left").select("node", "r", F.col("has_out").isNull().alias("dangling"))
     )
     scores = _checkpointed(base.select("node", F.col("r").alias("s")))
-    for _ in range(max_rounds):
+    last = float("inf")
+    while True:
         cur = base.join(scores, "node")
         d = cur.where("dangling").agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
         flow = edges.join(scores.withColumnRenamed("node", "u"), "u").groupBy(F.col("v").alias("node")).agg(
@@ -343,6 +342,8 @@ def risk_propagation_rank(
             F.sum(F.abs(F.col("n.s") - F.col("o.s")))
         ).first()[0]
         scores = nxt
-        if delta is None or delta < tolerance:
+        # Each round shrinks the change until only rounding is left of it.
+        if delta is None or delta < tolerance or delta >= last:
             break
+        last = delta
     return scores.where(F.col("s") >= min_score).select(F.col("node").alias("account"), F.col("s").alias("score"))

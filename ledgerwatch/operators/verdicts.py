@@ -50,6 +50,8 @@ def rule_flags(transfer_events: DataFrame, blocklist: DataFrame, rule_ids: list[
     for r in rule_ids:
         hit = _hits(transfer_events, blocklist, r)
         flags = flags.unionByName(hit.select(NUMBER, *[F.lit(q == r).alias(q) for q in rule_ids]))
+    if not rule_ids:
+        return flags.distinct()
     return flags.groupBy(NUMBER).agg(*[F.bool_or(r).alias(r) for r in rule_ids])
 
 

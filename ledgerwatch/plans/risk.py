@@ -129,7 +129,8 @@ def risk_verdicts(
     """Apply the enabled rules to every transfer and upsert the verdict log."""
     path = f"{_root(spark, tables_dir, out_dir)}/verdict_log"
     sinks.merge_by_key(spark, _verdicts(spark, tables_dir, rule_ids), path, verdicts.VERDICT_KEY)
-    return sinks.read_merged(spark, path)
+    # The log may also hold verdicts of rules enabled in earlier runs.
+    return sinks.read_merged(spark, path).where(F.col("rule_id").isin(*rule_ids))
 
 
 def risk_verdicts_for_hour(

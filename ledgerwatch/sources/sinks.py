@@ -13,12 +13,16 @@ Output tables are Parquet folders. Three write patterns cover every job:
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 HOUR_PARTS = ["part_date", "part_hour"]
 BUCKET = "key_bucket"
+#: Beside the bucket folders; readers skip names that start with an underscore.
+FACTS = "_table.json"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -76,6 +80,32 @@ def _null_safe_keys(left: str, right: str, keys: list[str]) -> Column:
     return cond
 
 
+def _facts_file(spark: SparkSession, path: str):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{FACTS}")
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), file
+
+
+def _table_facts(spark: SparkSession, path: str) -> dict | None:
+    """What ``merge_by_key`` keeps about a table; None before its first write."""
+    fs, file = _facts_file(spark, path)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return json.loads(stream.readUTF())
+    finally:
+        stream.close()
+
+
+def _keep_table_facts(spark: SparkSession, path: str, facts: dict) -> None:
+    fs, file = _facts_file(spark, path)
+    stream = fs.create(file, True)
+    try:
+        stream.writeUTF(json.dumps(facts))
+    finally:
+        stream.close()
+
+
 def merge_by_key(
     spark: SparkSession,
     df: DataFrame,
@@ -88,13 +118,18 @@ def merge_by_key(
 
     ``df`` must hold at most one row per key. Only the hash buckets of the
     key that receive rows are read and rewritten; the merged buckets are
-    checkpointed first so the write never reads the files it replaces.
+    checkpointed first so the write never reads the files it replaces. The
+    schema and the number of buckets are kept with the table: a stored table
+    keeps its own number, and one without rows can be read.
     """
+    kept = _table_facts(spark, path)
+    buckets = kept["buckets"] if kept else buckets
     incoming = df.withColumn(
         BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
     )
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+    if kept:
+        incoming = incoming.checkpoint()
+        stored = spark.read.schema(StructType.fromJson(kept["schema"])).parquet(path)
         touched = incoming.select(BUCKET).distinct()
         stored = stored.join(touched, BUCKET, "left_semi")
         new_keys = incoming.select(*keys).alias("n")
@@ -104,6 +139,8 @@ def merge_by_key(
         merged = kept.unionByName(incoming).checkpoint()
     else:
         merged = incoming
+    if not kept:
+        _keep_table_facts(spark, path, {"buckets": buckets, "schema": incoming.schema.jsonValue()})
     (
         merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
@@ -114,7 +151,8 @@ def merge_by_key(
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    schema = StructType.fromJson(_table_facts(spark, path)["schema"])
+    return spark.read.schema(schema).parquet(path).drop(BUCKET)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
