@@ -9,6 +9,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.llm import (
     bpe,
@@ -40,7 +41,7 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def ids_digest(ids: pd.Series) -> pd.Series:
     """SHA-256 of token ids as little-endian 32-bit numbers."""
     return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
