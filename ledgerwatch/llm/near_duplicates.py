@@ -142,7 +142,7 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     their sizes' sum, so with ``excess = (100 + percent) * apart - (100 - percent) * size``:
 
     * sets whose excesses add up to 0 or less are similar. It is enough to link each
-      with the hub, the set of least excess;
+      with the hub, the set of least excess, which then stands for it in other links;
     * any others are similar only if at least ``(excess + excess) / 2 (100 + percent)``
       of their differences from the centre are the same. Few sets differ alike, so a
       join on the differences, rarest first, leaves few pairs to compare.
@@ -176,13 +176,18 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         differing.join(counts, ["b", "gram"]).groupBy("a", "b")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
         .join(measured, ["a", "b"])
-        .select("a", "b", "excess", "out", "apart", F.col("hub.excess").alias("least"), F.posexplode("grams").alias("place", "one"), F.size("grams").alias("n"))
+        .withColumn("node", F.when(F.col("out"), F.col("a")).otherwise(F.col("hub.a")))
+        .select(
+            "a", "b", "node", "excess", "out", "apart", F.col("hub.excess").alias("least"),
+            F.posexplode("grams").alias("place", "one"), F.size("grams").alias("n"),
+        )
         .withColumn("after", F.col("n") - F.col("place"))
     )
     # The least excess of a partner: the hub's, or for sets with the hub that of one without it.
     partner = F.when(F.col("out"), F.col("least")).otherwise(-F.col("least"))
     ordered = stored(
-        ordered.where(F.col("after") * 2 * scale >= F.col("excess") + partner).select("a", "b", "excess", "out", "after", "one.gram")
+        ordered.where(F.col("after") * 2 * scale >= F.col("excess") + partner)
+        .select("a", "b", "node", "excess", "out", "after", "one.gram")
     )
     x, y = ordered.alias("x"), ordered.alias("y")
     alike = (
@@ -190,10 +195,13 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         & (F.col("x.out") | F.col("y.out"))
         & (F.least("x.after", "y.after") * 2 * scale >= F.col("x.excess") + F.col("y.excess"))
     )
-    pairs = x.join(y, alike).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
+    pairs = (
+        x.join(y, alike).groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
+        .agg(F.min(F.struct(F.col("x.node").alias("a"), F.col("y.node").alias("b"))).alias("link"))
+    )
     either = F.size(F.array_union("a_grams", "b_grams"))
-    found = compare(pairs, sets).where(shared * 100 >= either * percent).select("a", "b")
-    return spokes.unionByName(found)
+    found = compare(pairs, sets).where(shared * 100 >= either * percent).select("link.*")
+    return spokes.unionByName(found.distinct())
 
 
 def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
