@@ -27,7 +27,11 @@ def stream_relationships(
     available_now: bool = True,
 ) -> DataFrame:
     """Relationship messages of the events topic, continuously, with rejects
-    quarantined; returns the messages written so far."""
+    quarantined; returns the messages written so far.
+
+    The messages go to two sinks: ``messages`` keeps where each came from, and
+    ``topic`` holds them as a topic takes them, UTF-8 JSON without a key.
+    """
     root = _root(spark, tables_dir, "stream_relationships", out_dir)
     records = _records(spark, tables_dir, max_files_per_trigger)
     classified = ev.classify(ev.parsed_events(records))
@@ -40,6 +44,10 @@ def stream_relationships(
         F.col("value_json").alias("value"),
     )
     run_to_parquet(messages, f"{root}/messages", f"{root}/_checkpoints/messages", available_now=available_now)
+    run_to_parquet(
+        relationship_messages_for_topic(messages), f"{root}/topic", f"{root}/_checkpoints/topic",
+        available_now=available_now,
+    )
     rejects = classified.where(F.col("reason").isNotNull()).select(
         *ev.RECORD_KEY,
         "reason",

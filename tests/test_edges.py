@@ -3,10 +3,12 @@ hour-slice replacement and a resumable backfill."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.edges import CARD, EDGE_SPECS, IP, PHONE, TRANSFER, enrich_all_hours, enrich_hour
 from ledgerwatch.plans import enrichment
+from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import read_table
 from tests.helpers import utc, write_tables
 
@@ -127,10 +129,40 @@ def test_hour_replacement_is_idempotent(spark, out_dir):
     assert table.count() == 4
 
 
-def test_backfill_resumes_without_duplicates(spark, out_dir):
+def test_backfill_leaves_finished_hours_between_pending_ones(spark, out_dir):
+    root = write_tables(spark, {
+        "transfer_events": [
+            {"source_account": "account123", "number_of_transfer": h, "destination_account": "account456",
+             "transaction_timestamp": utc(2023, 8, 12, h), **parts(h=str(h))}
+            for h in (14, 15, 16)
+        ],
+        "account_info": [{"source_account_event": "account123"}],
+    })
+    finished = spark.createDataFrame(
+        [("transfer", utc(2023, 8, 12, 15), 0)], "edge_kind string, hour_start timestamp, edge_rows bigint"
+    )
+    finished.write.parquet(f"{out_dir}/{enrichment.PROGRESS}")
+    enrichment.enrichment_backfill(spark, root, out_dir=out_dir, kinds=["transfer"])
+    edges = enrichment.edge_table(spark, out_dir, "transfer")
+    assert sorted(r["number_of_transfer"] for r in edges.collect()) == [14, 16]
+
+
+def test_backfill_resumes_without_duplicates(spark, out_dir, monkeypatch):
     root = tables(spark)
-    partial = enrichment.enrichment_backfill(spark, root, out_dir=out_dir, hours_per_batch=1, stop_after_batches=2)
-    assert partial.count() < 6
+    record, recorded = sinks.append_rows, []
+
+    def stop_at_third(df, path):
+        if len(recorded) == 2:
+            raise InterruptedError
+        recorded.append(path)
+        record(df, path)
+
+    # The third batch has written its edges but is not recorded as finished.
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "append_rows", stop_at_third)
+        with pytest.raises(InterruptedError):
+            enrichment.enrichment_backfill(spark, root, out_dir=out_dir, hours_per_batch=1)
+    assert enrichment.backfill_report(spark, out_dir).count() < 6
     done = enrichment.enrichment_backfill(spark, root, out_dir=out_dir, hours_per_batch=1)
     rerun = enrichment.enrichment_backfill(spark, root, out_dir=out_dir, hours_per_batch=1)
     assert sorted(done.collect()) == sorted(rerun.collect())

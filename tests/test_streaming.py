@@ -40,6 +40,17 @@ def staged(spark, sf001):
     return root, add_second_wave, records, transfers
 
 
+def test_relationships_reach_the_output_topic(spark, sf001):
+    out = tempfile.mkdtemp(prefix="ledgerwatch-topic-")
+    topics.stream_relationships(spark, sf001, out_dir=out)
+    sent = spark.read.parquet(f"{out}/topic")
+    want = ev.extract_relationships(read_table(spark, sf001, "topic_records"))
+    assert sent.where("key is not null").count() == 0
+    assert sorted(r["value"].decode() for r in sent.select(F.col("value").cast("binary")).collect()) == sorted(
+        r["value"] for r in want.select("value").collect()
+    )
+
+
 def test_streams_equal_batch_after_restart(spark, staged):
     root, add_second_wave, records, transfers = staged
     outs = {k: tempfile.mkdtemp(prefix=f"ledgerwatch-{k}-") for k in ("rel", "route", "counts", "ident", "rules", "edges")}
