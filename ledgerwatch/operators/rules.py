@@ -37,7 +37,9 @@ APPROVED = "Approved"
 DEFAULT_RULES = ["R1", "R3", "R5", "R6", "R7"]
 ALL_RULES = ["R1", "R2", "R3", "R4", "R5", "R6", "R7"]
 
-DAY_US = 86_400_000_000
+#: Time bucket that one task orders for one account or email. The table of bucket
+#: totals grows with the length of the history, not with the number of transfers.
+HOUR_US = 3_600_000_000
 VERDICT_COLUMNS = [NUMBER, "rule_id", "subject", "approved", "approval_status"]
 
 
@@ -108,35 +110,35 @@ def previous_time(
     """For each row with a key and a time: ``prev_us``, the latest time
     (epoch microseconds) of the same key strictly before the row's time.
 
-    Rows at the same instant do not see each other. Each (key, day) is
-    ordered on its own; the latest time of earlier days comes from a small
-    per-day table, so one very busy key never sits in a single task.
+    Rows at the same instant do not see each other. Each (key, hour) is
+    ordered on its own; the latest time of earlier hours comes from a small
+    per-hour table, so one very busy key never sits in a single task.
     """
     rows = rows.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
         NUMBER,
         key,
         F.unix_micros(time_col).alias("us"),
-    ).withColumn("day", F.floor(F.col("us") / DAY_US))
-    in_day = Window.partitionBy(key, "day").orderBy("us").rangeBetween(
+    ).withColumn("hour_no", F.floor(F.col("us") / HOUR_US))
+    in_hour = Window.partitionBy(key, "hour_no").orderBy("us").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    whole_day = Window.partitionBy(key, "day")
-    rows = rows.withColumn("day_prev_us", F.max("us").over(in_day)).withColumn(
-        "day_max", F.max("us").over(whole_day)
+    whole_hour = Window.partitionBy(key, "hour_no")
+    rows = rows.withColumn("hour_prev_us", F.max("us").over(in_hour)).withColumn(
+        "hour_max", F.max("us").over(whole_hour)
     )
-    # The per-day table comes from the windowed rows themselves, which are
-    # already partitioned by (key, day): no second scan or shuffle of the rows.
-    days = (
-        rows.groupBy(key, "day")
-        .agg(F.max("day_max").alias("day_max"))
+    # The per-hour table comes from the windowed rows themselves, which are
+    # already partitioned by (key, hour): no second scan or shuffle of the rows.
+    hours = (
+        rows.groupBy(key, "hour_no")
+        .agg(F.max("hour_max").alias("hour_max"))
         .withColumn(
-            "before_day_us",
-            F.lag("day_max").over(Window.partitionBy(key).orderBy("day")),
+            "before_hour_us",
+            F.lag("hour_max").over(Window.partitionBy(key).orderBy("hour_no")),
         )
-        .drop("day_max")
+        .drop("hour_max")
     )
-    return rows.join(days, [key, "day"]).select(
-        NUMBER, key, "us", F.coalesce("day_prev_us", "before_day_us").alias("prev_us")
+    return rows.join(hours, [key, "hour_no"]).select(
+        NUMBER, key, "us", F.coalesce("hour_prev_us", "before_hour_us").alias("prev_us")
     )
 
 
@@ -180,37 +182,37 @@ def earlier_amounts(versions: DataFrame, key: str = "email", time_col: str = "tr
 
     Versions equal in (time, number) do not precede each other. A cumulative
     frame over peers, minus the peers themselves, gives the strict prefix
-    inside a day; earlier days come from a per-day running total.
+    inside an hour; earlier hours come from a per-hour running total.
     """
     v = versions.where(
         F.col(key).isNotNull() & F.col(amount_col).isNotNull() & F.col(time_col).isNotNull()
-    ).withColumn("day", F.floor(F.unix_micros(time_col) / DAY_US))
-    upto = Window.partitionBy(key, "day").orderBy(time_col, NUMBER).rangeBetween(
+    ).withColumn("hour_no", F.floor(F.unix_micros(time_col) / HOUR_US))
+    upto = Window.partitionBy(key, "hour_no").orderBy(time_col, NUMBER).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    peers = Window.partitionBy(key, "day", time_col, NUMBER)
-    whole_day = Window.partitionBy(key, "day")
+    peers = Window.partitionBy(key, "hour_no", time_col, NUMBER)
+    whole_hour = Window.partitionBy(key, "hour_no")
     v = v.withColumn(
-        "day_n", F.count("*").over(upto) - F.count("*").over(peers)
+        "hour_n", F.count("*").over(upto) - F.count("*").over(peers)
     ).withColumn(
-        "day_sum", F.sum(amount_col).over(upto) - F.sum(amount_col).over(peers)
-    ).withColumn("dn", F.count("*").over(whole_day)).withColumn("ds", F.sum(amount_col).over(whole_day))
-    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    # Day totals come from the windowed rows, already partitioned by (key, day).
-    days = (
-        v.groupBy(key, "day")
-        .agg(F.max("dn").alias("dn"), F.max("ds").alias("ds"))
+        "hour_sum", F.sum(amount_col).over(upto) - F.sum(amount_col).over(peers)
+    ).withColumn("of_hour", F.count("*").over(whole_hour)).withColumn("hour_total", F.sum(amount_col).over(whole_hour))
+    before = Window.partitionBy(key).orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)
+    # Hour totals come from the windowed rows, already partitioned by (key, hour).
+    hours = (
+        v.groupBy(key, "hour_no")
+        .agg(F.max("of_hour").alias("n"), F.max("hour_total").alias("total"))
         .select(
             key,
-            "day",
-            F.coalesce(F.sum("dn").over(before), F.lit(0)).alias("before_n"),
-            F.coalesce(F.sum("ds").over(before), F.lit(0)).alias("before_sum"),
+            "hour_no",
+            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before_n"),
+            F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before_sum"),
         )
     )
-    return v.join(days, [key, "day"]).select(
+    return v.join(hours, [key, "hour_no"]).select(
         *[c for c in versions.columns],
-        (F.col("day_n") + F.col("before_n")).alias("n_prev"),
-        (F.col("day_sum") + F.col("before_sum")).alias("sum_prev"),
+        (F.col("hour_n") + F.col("before_n")).alias("n_prev"),
+        (F.col("hour_sum") + F.col("before_sum")).alias("sum_prev"),
     )
 
 
