@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.passages import mix
@@ -29,6 +30,8 @@ from ledgerwatch.session import enable_checkpoints
 
 #: Percent of a set that its first part must share with a partner's, beyond one n-gram.
 SLACK = 15
+#: So many sets that meet in one difference from their centre are compared with each other.
+FEW = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,13 +126,14 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def common_centres(met: DataFrame) -> DataFrame:
-    """``met`` with one centre for as many groups as possible: the one that most of
-    a group's sets would choose, each by most of its n-grams."""
-    votes = met.groupBy("set_id", "centre").agg(F.count("*").alias("votes"))
-    choice = votes.groupBy("set_id").agg(F.max(F.struct("votes", "centre"))["centre"].alias("choice"))
-    counted = met.drop("centre").join(choice, "set_id").groupBy("gram", "choice").agg(F.count("*").alias("sets"))
+    """``met`` with one centre for as many groups of a ``scope`` as possible: the one that
+    most of a group's sets would choose, each by most of its n-grams. Sets with one centre
+    then have a ``scope`` of their own."""
+    votes = met.groupBy("scope", "set_id", "centre").agg(F.count("*").alias("votes"))
+    choice = votes.groupBy("scope", "set_id").agg(F.max(F.struct("votes", "centre"))["centre"].alias("choice"))
+    counted = met.drop("centre").join(choice, ["scope", "set_id"]).groupBy("gram", "choice").agg(F.count("*").alias("sets"))
     best = counted.groupBy("gram").agg(F.max(F.struct("sets", "choice"))["choice"].alias("centre"))
-    return stored(met.select("gram", "set_id").join(best, "gram"))
+    return stored(met.drop("centre").join(best, "gram").withColumn("scope", F.xxhash64("scope", "centre")))
 
 
 def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,64 +148,111 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     * sets whose excesses add up to 0 or less are similar. It is enough to link each
       with the hub, the set of least excess, which then stands for it in other links;
     * any others are similar only if at least ``(excess + excess) / 2 (100 + percent)``
-      of their differences from the centre are the same. Few sets differ alike, so a
-      join on the differences, rarest first, leaves few pairs to compare.
+      of their differences from the centre are the same. They meet in these, rarest
+      first. Where few meet they are compared with each other; where many do, as
+      copies of another version of the centre, they get a centre of their own.
+
+    That is repeated while it at least halves what is left; sets that no centre
+    brings together are then compared with each other after all.
     """
+    met, links, left, most = met.withColumn("scope", F.lit(0).cast("long")), [], None, FEW
+    while left != 0:
+        found, met = _around_centres(met, sets, percent, most)
+        links.append(stored(found))
+        before, left = left, met.count()
+        most = FEW if before is None or 2 * left <= before else 1 << 62
+    return reduce(DataFrame.unionByName, links)
+
+
+def _around_centres(met: DataFrame, sets: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """The links found by one centre for each group of ``met``, and the groups of more
+    than ``most`` sets that are left."""
     scale, kept = 100 + percent, 100 - percent
     met = common_centres(met)
-    members = met.select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+    member = [F.col("set_id").alias("a"), F.col("centre").alias("b"), "scope"]
     size, shared = F.size("a_grams"), F.size(F.array_intersect("a_grams", "b_grams"))
     measured = stored(
-        compare(members, sets)
-        .select("a", "b", size.alias("size"), (size + F.size("b_grams") - 2 * shared).cast("long").alias("apart"))
+        compare(met.select(*member).distinct(), sets)
+        .select("a", "scope", size.alias("size"), (size + F.size("b_grams") - 2 * shared).cast("long").alias("apart"))
         .withColumn("excess", scale * F.col("apart") - kept * F.col("size"))
     )
-    hubs = measured.groupBy("b").agg(F.min(F.struct("excess", "a")).alias("hub"))
-    measured = measured.join(hubs, "b").withColumn("out", F.col("excess") + F.col("hub.excess") > 0)
+    hubs = measured.groupBy("scope").agg(F.min(F.struct("excess", "a")).alias("hub"))
+    measured = measured.join(hubs, "scope").withColumn("out", F.col("excess") + F.col("hub.excess") > 0)
     spokes = measured.where("not out and a != hub.a").select("a", F.col("hub.a").alias("b"))
 
     # Groups that their hub connects, or with one set beside the centre, are done.
     open_groups = (
-        met.join(measured.select(F.col("a").alias("set_id"), F.col("b").alias("centre"), "out"), ["set_id", "centre"])
+        met.join(measured.select(F.col("a").alias("set_id"), "scope", "out"), ["set_id", "scope"])
         .groupBy("gram")
         .agg(F.count_if(F.col("set_id") != F.col("centre")).alias("sets"), F.max("out").alias("any_out"))
         .where("any_out and sets > 1").select("gram")
     )
-    members = met.join(open_groups, "gram").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+    members = met.join(open_groups, "gram").select(*member).distinct()
     differences = F.array_union(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams"))
-    differing = stored(compare(members, sets).select("a", "b", F.explode(differences).alias("gram")))
-    counts = differing.groupBy("b", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    differing = stored(compare(members, sets).select("a", "scope", F.explode(differences).alias("gram")))
+    counts = differing.groupBy("scope", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    least_out = measured.where("out").groupBy("scope").agg(F.min("excess").alias("least_out"))
     # Differences of one set alone are the rarest and come first; only their number counts.
     ordered = (
-        differing.join(counts, ["b", "gram"]).groupBy("a", "b")
+        differing.join(counts, ["scope", "gram"]).groupBy("a", "scope")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
-        .join(measured, ["a", "b"])
+        .join(measured, ["a", "scope"])
+        .join(least_out, "scope")
         .withColumn("node", F.when(F.col("out"), F.col("a")).otherwise(F.col("hub.a")))
         .select(
-            "a", "b", "node", "excess", "out", "apart", F.col("hub.excess").alias("least"),
+            "a", "scope", "node", "excess", "out", "least_out", F.col("hub.excess").alias("least"),
+            (F.size("grams") / F.col("apart")).alias("typical"),
             F.posexplode("grams").alias("place", "one"), F.size("grams").alias("n"),
         )
         .withColumn("after", F.col("n") - F.col("place"))
     )
-    # The least excess of a partner: the hub's, or for sets with the hub that of one without it.
-    partner = F.when(F.col("out"), F.col("least")).otherwise(-F.col("least"))
+    # Whether a set may meet one without the hub here; those without it may also meet one with it.
+    far = F.col("after") * 2 * scale >= F.col("excess") + F.col("least_out")
+    near = F.col("out") & (F.col("after") * 2 * scale >= F.col("excess") + F.col("least"))
     ordered = stored(
-        ordered.where(F.col("after") * 2 * scale >= F.col("excess") + partner)
-        .select("a", "b", "node", "excess", "out", "after", "one.gram")
+        ordered.withColumn("far", far).where(F.col("far") | near)
+        .select("a", "scope", "node", "excess", "out", "far", "typical", "after", "one.gram")
     )
-    x, y = ordered.alias("x"), ordered.alias("y")
-    alike = (
-        (F.col("x.b") == F.col("y.b")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.a") < F.col("y.a"))
-        & (F.col("x.out") | F.col("y.out"))
-        & (F.least("x.after", "y.after") * 2 * scale >= F.col("x.excess") + F.col("y.excess"))
+    meetings = stored(
+        ordered.groupBy("scope", "gram")
+        .agg(
+            F.count_if(F.col("out") & F.col("far")).alias("alone"),
+            F.least(F.count_if("out"), F.count_if(~F.col("out"))).alias("mixed"),
+        )
+        .where("alone > 1 or mixed > 0")
     )
+
+    def meeting(kind: str, few: bool) -> DataFrame:
+        size = F.col(kind)
+        chosen = meetings.where(size.between(1, most) if few else size > most).select("scope", "gram")
+        return (ordered.where("out and far") if kind == "alone" else ordered).join(chosen, ["scope", "gram"])
+
+    def alike(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
+        same = (F.col("x.scope") == F.col("y.scope")) & (F.col("x.gram") == F.col("y.gram")) & which
+        enough = F.least("x.after", "y.after") * 2 * scale >= F.col("x.excess") + F.col("y.excess")
+        return x.alias("x").join(y.alias("y"), same & enough).select(
+            F.col("x.a").alias("a"), F.col("y.a").alias("b"),
+            F.struct(F.col("x.node").alias("a"), F.col("y.node").alias("b")).alias("link"),
+        )
+
+    alone, mixed = meeting("alone", few=True), meeting("mixed", few=True)
     pairs = (
-        x.join(y, alike).groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
-        .agg(F.min(F.struct(F.col("x.node").alias("a"), F.col("y.node").alias("b"))).alias("link"))
+        alike(alone, alone, F.col("x.a") < F.col("y.a"))
+        .unionByName(alike(mixed.where("not out"), mixed.where("out"), F.lit(True)))
+        .groupBy("a", "b").agg(F.min("link").alias("link"))
     )
     either = F.size(F.array_union("a_grams", "b_grams"))
     found = compare(pairs, sets).where(shared * 100 >= either * percent).select("link.*")
-    return spokes.unionByName(found.distinct())
+
+    left = [
+        meeting(kind, few=False).select(
+            F.xxhash64("scope", "gram", F.lit(kind)).alias("gram"), "scope", F.col("a").alias("set_id"), "typical"
+        )
+        for kind in ("alone", "mixed")
+    ]
+    left = stored(left[0].unionByName(left[1]))
+    centres = left.groupBy("gram").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"))
+    return spokes.unionByName(found.distinct()), left.drop("typical").join(centres, "gram")
 
 
 def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -223,7 +274,7 @@ def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
         texts.join(chosen, "ref").select("set_id", "text").mapInArrow(_full_sets(words_each), "set_id long, grams array<long>")
         .dropDuplicates(["set_id"])
     )
-    links = stored(similar_pairs(met, full, percent))
+    links = similar_pairs(met, full, percent)
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = connected_components(links, nodes).withColumnRenamed("node", "set_id")
 

@@ -79,6 +79,44 @@ def test_near_duplicate_groups_equal_brute_force(unique, words_each, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+def versions(copies):
+    """Copies of three versions of one text, each edited in two places, and ever shorter copies of a fourth."""
+    rnd, common, out = random.Random(5), prose(6, 300).split(), []
+    for version in range(3):
+        text = common + prose(70 + version, 100).split()
+        for i in range(copies):
+            words = list(text)
+            for k in rnd.sample(range(400), 2):
+                words[k] = f"new{version}.{i}.{k}"
+            out.append(" ".join(words))
+    text = common + prose(80, 100).split()
+    return out + [" ".join(text[: 400 - 200 * i // copies]) for i in range(copies)]
+
+
+@pytest.mark.parametrize(("copies", "few"), [(25, 2), (150, 64)])
+def test_copies_of_several_versions_are_not_compared_pair_by_pair(spark, monkeypatch, copies, few):
+    enable_checkpoints(spark)
+    compare, compared = near_duplicates.compare, []
+
+    def counting(pairs, sets):
+        compared.append(pairs.count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "compare", counting)
+    monkeypatch.setattr(near_duplicates, "FEW", few, raising=False)
+    all_texts = versions(copies)
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, all_texts)]
+    least = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if least[a] != least[b] and 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                low, high = sorted((least[a], least[b]))
+                least = [low if n == high else n for n in least]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(all_texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(least))
+    assert max(compared) < 20 * len(all_texts)
+
+
 def test_first_of_each_near_duplicate_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs)
     ids = Counter(r["doc_id"] for r in kept.collect())
