@@ -120,6 +120,12 @@ MALICIOUS_ACCOUNTS = _schema(
     ("operating_system", S),
     ("last_activity", TS),
 )
+ACCOUNT_IDENTIFIERS = _schema(
+    ("account", S),
+    ("kind", S),
+    ("identifier", S),
+    ("recorded_at", TS),
+)
 
 TABLES: dict[str, StructType] = {
     "transfer_events": TRANSFER_EVENTS,
@@ -134,6 +140,7 @@ TABLES: dict[str, StructType] = {
     "phone_info": PHONE_INFO,
     "topic_records": TOPIC_RECORDS,
     "malicious_accounts": MALICIOUS_ACCOUNTS,
+    "account_identifiers": ACCOUNT_IDENTIFIERS,
 }
 
 HOURLY_TABLES = [

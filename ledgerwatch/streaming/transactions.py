@@ -31,7 +31,7 @@ from ledgerwatch.streaming.runner import run_foreach_batch, run_to_parquet
 RULE_OUTPUTS = ["blocked_ips", "expired_card", "amount_spike", "velocity"]
 
 
-def _land(batch: DataFrame, landed_path: str) -> DataFrame:
+def land_batch(batch: DataFrame, landed_path: str) -> DataFrame:
     """Merge a micro-batch's transactions into the landed table; return the
     landed rows of the transfer numbers the batch carried."""
     spark = batch.sparkSession
@@ -137,7 +137,7 @@ def run_transaction_rules(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        touched = _land(batch, landed_path)
+        touched = land_batch(batch, landed_path)
         landed = sinks.read_merged(s, landed_path)
         mine = landed.join(touched.select(NUMBER), NUMBER, "left_semi")
         blocklist = read_table(s, tables_dir, "malicious_accounts")
