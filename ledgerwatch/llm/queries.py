@@ -17,6 +17,7 @@ from ledgerwatch.llm import (
     language,
     near_duplicates,
     passages,
+    personal_data,
     sharding,
     toxicity,
     url_rules,
@@ -130,3 +131,17 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding among all of them."""
     given = table(spark, tables_dir, "embeddings")
     return vectors.nearest_vectors(given, given.where("vec_id % 50 = 0"))
+
+
+def list_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the strict rules find, a
+    digest of where, and all spans with those the classifier adds."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    sure = F.filter("spans", lambda s: s["sure"])
+    numbers = [
+        F.size(F.filter("spans", lambda s: s["sure"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id", *numbers, F.sha2(personal_data.span_list(sure), 256).alias("base_sha256"), personal_data.span_list(F.col("spans")).alias("spans")
+    )
