@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from ledgerwatch.sources import sinks
 
 
 def checkpointed(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> DataStreamWriter:
@@ -27,6 +30,11 @@ def run_to_parquet(
     return _wait(checkpointed(writer, checkpoint, available_now).start(), available_now)
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has written to a Parquet sink so far; no rows before its first ones."""
+    return spark.read.schema(schema).parquet(path) if sinks.table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _wait(query, available_now: bool):
     """Until caught up: wait for the end; continuous: wait for the data already there."""
     if available_now:

@@ -10,7 +10,7 @@ from ledgerwatch.operators import edge_messages as em
 from ledgerwatch.operators import events as ev
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.topics import stream_table
-from ledgerwatch.streaming.runner import run_foreach_batch, run_to_parquet
+from ledgerwatch.streaming.runner import read_sink, run_foreach_batch, run_to_parquet
 
 
 def _root(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None) -> str:
@@ -55,7 +55,7 @@ def stream_relationships(
         "event_type",
     )
     run_to_parquet(rejects, f"{root}/quarantine", f"{root}/_checkpoints/quarantine", available_now=available_now)
-    return spark.read.parquet(f"{root}/messages").select(*ev.MESSAGE_COLUMNS)
+    return read_sink(spark, f"{root}/messages", messages.schema).select(*ev.MESSAGE_COLUMNS)
 
 
 def relationship_messages_for_topic(messages: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_route_edges(
     decoded = em.decode_edge_messages(_records(spark, tables_dir, max_files_per_trigger))
     routed = em.route_edges(spark, decoded, registry)
     run_to_parquet(routed, f"{root}/routed", f"{root}/_checkpoints/routed", ["target_table"], available_now)
-    return spark.read.parquet(f"{root}/routed").select(*em.ROUTED_COLUMNS)
+    return read_sink(spark, f"{root}/routed", routed.schema).select(*em.ROUTED_COLUMNS)
 
 
 def stream_event_type_counts(

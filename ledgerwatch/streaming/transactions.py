@@ -26,7 +26,7 @@ from ledgerwatch.operators.transfers import NUMBER, card_table
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.topics import stream_table
-from ledgerwatch.streaming.runner import run_foreach_batch, run_to_parquet
+from ledgerwatch.streaming.runner import read_sink, run_foreach_batch, run_to_parquet
 
 RULE_OUTPUTS = ["blocked_ips", "expired_card", "amount_spike", "velocity"]
 
@@ -220,4 +220,4 @@ def stream_transfer_edges(
     run_to_parquet(edges, f"{root}/transfer_edges", f"{root}/_checkpoints/edges", sinks.HOUR_PARTS, available_now)
     invalid = events.where(F.col("hour_start").isNull()).drop("hour_start")
     run_to_parquet(invalid, f"{root}/quarantine", f"{root}/_checkpoints/quarantine", available_now=available_now)
-    return spark.read.parquet(f"{root}/transfer_edges").select(*TRANSFER.names)
+    return read_sink(spark, f"{root}/transfer_edges", edges.schema).select(*TRANSFER.names)

@@ -2,6 +2,7 @@
 hour-slice replacement and a resumable backfill."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from ledgerwatch.operators.edges import CARD, EDGE_SPECS, IP, PHONE, TRANSFER, e
 from ledgerwatch.plans import enrichment
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import read_table
-from tests.helpers import utc, write_tables
+from tests.helpers import canon, utc, write_tables
 
 # Accounts, addresses, cards and phones below are made up for the tests.
 H = "2023-08-12T15:30:00"
@@ -191,3 +192,19 @@ def test_hour_filter_reaches_the_scan(spark, sf001):
     plan = enrich_hour(spec, ev, read_table(spark, sf001, "account_info"), H)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(source_account)" in plan
+
+
+def test_backfill_covers_every_hour_in_any_time_zone(spark, sf001, out_dir, monkeypatch):
+    def backfill(out):
+        rows = enrichment.enrichment_backfill(spark, sf001, out_dir=out, kinds=["card"])
+        return canon(rows.select("edge_kind", F.unix_micros("hour_start"), "edge_rows").collect())
+
+    want = backfill(f"{out_dir}/utc")
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        got = backfill(f"{out_dir}/tokyo")
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == want and len(got) > 20

@@ -13,7 +13,7 @@ from ledgerwatch.operators.transfers import card_table
 from ledgerwatch.plans import events as event_jobs
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming import topics, transactions
-from tests.helpers import canon
+from tests.helpers import canon, utc, write_tables
 
 STATIC = ["malicious_accounts", "card_events", "card_info", "account_info"]
 
@@ -101,3 +101,13 @@ def test_counts_stream_keeps_late_records(spark, staged):
     assert got.agg(F.sum("n_records")).first()[0] == spark.read.parquet(f"{root}/topic_records.parquet").where(
         "topic = 'fraud.events'"
     ).count()
+
+
+def test_streams_without_matching_rows_return_none(spark):
+    """A topic with one unreadable record, and a transfer whose sender has no profile."""
+    record = {"value": bytearray(b"cut"), "topic": "fraud.events", "partition": 0, "offset": 0, "timestamp": utc(2023, 1, 1), "timestampType": 0}
+    transfer = {"source_account": "a", "number_of_transfer": 1, "transaction_type": "TRANSFER", "year": "2023", "month": "1", "day": "1", "hour": "1"}
+    root = write_tables(spark, {"topic_records": [record], "transfer_events": [transfer]})
+    for stream, columns in ((topics.stream_route_edges, em.ROUTED_COLUMNS), (transactions.stream_transfer_edges, TRANSFER.names)):
+        got = stream(spark, root, out_dir=tempfile.mkdtemp(prefix="ledgerwatch-none-"))
+        assert got.columns == list(columns) and got.count() == 0
