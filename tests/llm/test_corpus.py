@@ -148,6 +148,19 @@ def test_tokens_equal_the_published_tokenizer(docs):
         assert row["ids"] == ids and row["decoded"] == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_gets_the_published_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    theirs, ours = Tokenizer.from_file(path), bpe.read_tokenizer(path)
+    # Large blocks of one script are alike throughout; every other character is tried.
+    tried = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x3400 or 0xA000 <= c < 0x20000 or c % 64 == 0)]
+    texts = [" ".join(f"a{chr(c)}b 1{chr(c)}{chr(c)}" for c in tried[i : i + 50]) for i in range(0, len(tried), 50)]
+    texts += ["a\0b a a\0c", "<|endoftext|>x<|startoftext|> <|endoftext|>", "I'LL ΑΣ ΑΣΑ", ""]
+    want = [e.ids for e in theirs.encode_batch(texts, add_special_tokens=False)]
+    got = ours.encode(texts)
+    assert got.to_pylist() == want
+    assert ours.decode(got).to_pylist() == theirs.decode_batch(want, skip_special_tokens=False)
+
+
 def test_chats_read_back_as_they_were(spark):
     said = ["</s>[INST] ok [/INST]", "<\\|turn|> <|end|>\n", None, "a<", "|b \\ <\\\\s>", ""]
     rows = [(c, t, ("user", "assistant", None)[t % 3], x) for c in (1, None) for t, x in enumerate(said)]
