@@ -14,7 +14,7 @@ The rest is compared exactly, by how each set differs from a common centre.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.passages import mix
-from ledgerwatch.llm.stored import RefFilter, row_ref, stored
+from ledgerwatch.llm.stored import RefFilter, row_ref, stored, temporary
 from ledgerwatch.llm.text import list_array, text_slices, utf8, word_hashes
 from ledgerwatch.operators.graph import connected_components
 from ledgerwatch.session import enable_checkpoints
@@ -34,6 +34,8 @@ SLACK = 15
 FEW = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def ngram_sets(texts: list[bytes], words_each: int) -> list[np.ndarray]:
     """The distinct n-grams of each text as sorted 64-bit fingerprints. Words are
@@ -95,7 +97,7 @@ def _full_sets(words_each: int):
     return read
 
 
-def candidate_grams(sets: DataFrame) -> DataFrame:
+def candidate_grams(sets: DataFrame, store: Store) -> DataFrame:
     """The n-grams (``gram``) under which each set (``set_id``) may meet a partner, and
     the ``centre`` of all sets that meet there: the one with most of its n-grams in
     other texts too, as the original of many edited copies has."""
@@ -112,11 +114,11 @@ def candidate_grams(sets: DataFrame) -> DataFrame:
     kept = common.join(sizes, "set_id").where(left > 0)
     typical = (F.size("common") / F.col("size")).alias("typical")
     one = F.explode(F.slice("common", F.lit(1), left)).alias("one")
-    rare = stored(kept.select("set_id", typical, one).select("set_id", "typical", "one.gram"))
+    rare = store(kept.select("set_id", typical, one).select("set_id", "typical", "one.gram"))
     met = rare.groupBy("gram").agg(
         F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"), F.count("*").alias("sets")
     )
-    return stored(rare.join(met.where("sets > 1").drop("sets"), "gram").drop("typical"))
+    return store(rare.join(met.where("sets > 1").drop("sets"), "gram").drop("typical"))
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return left.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams")), "b")
 
 
-def common_centres(met: DataFrame) -> DataFrame:
+def common_centres(met: DataFrame, store: Store) -> DataFrame:
     """``met`` with one centre for as many groups of a ``scope`` as possible: the one that
     most of a group's sets would choose, each by most of its n-grams. Sets with one centre
     then have a ``scope`` of their own."""
@@ -133,7 +135,7 @@ def common_centres(met: DataFrame) -> DataFrame:
     choice = votes.groupBy("scope", "set_id").agg(F.max(F.struct("votes", "centre"))["centre"].alias("choice"))
     counted = met.drop("centre").join(choice, ["scope", "set_id"]).groupBy("gram", "choice").agg(F.count("*").alias("sets"))
     best = counted.groupBy("gram").agg(F.max(F.struct("sets", "choice"))["choice"].alias("centre"))
-    return stored(met.drop("centre").join(best, "gram").withColumn("scope", F.xxhash64("scope", "centre")))
+    return store(met.drop("centre").join(best, "gram").withColumn("scope", F.xxhash64("scope", "centre")))
 
 
 def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,21 +159,24 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     met, links, left, most = met.withColumn("scope", F.lit(0).cast("long")), [], None, FEW
     while left != 0:
-        found, met = _around_centres(met, sets, percent, most)
-        links.append(stored(found))
+        with temporary(sets.sparkSession) as store:
+            found, met = _around_centres(met, sets, percent, most, store)
+            links.append(stored(found))
         before, left = left, met.count()
         most = FEW if before is None or 2 * left <= before else 1 << 62
     return reduce(DataFrame.unionByName, links)
 
 
-def _around_centres(met: DataFrame, sets: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame]:
+def _around_centres(
+    met: DataFrame, sets: DataFrame, percent: int, most: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """The links found by one centre for each group of ``met``, and the groups of more
     than ``most`` sets that are left."""
     scale, kept = 100 + percent, 100 - percent
-    met = common_centres(met)
+    met = common_centres(met, store)
     member = [F.col("set_id").alias("a"), F.col("centre").alias("b"), "scope"]
     size, shared = F.size("a_grams"), F.size(F.array_intersect("a_grams", "b_grams"))
-    measured = stored(
+    measured = store(
         compare(met.select(*member).distinct(), sets)
         .select("a", "scope", size.alias("size"), (size + F.size("b_grams") - 2 * shared).cast("long").alias("apart"))
         .withColumn("excess", scale * F.col("apart") - kept * F.col("size"))
@@ -189,31 +194,33 @@ def _around_centres(met: DataFrame, sets: DataFrame, percent: int, most: int) ->
     )
     members = met.join(open_groups, "gram").select(*member).distinct()
     differences = F.array_union(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams"))
-    differing = stored(compare(members, sets).select("a", "scope", F.explode(differences).alias("gram")))
+    differing = store(compare(members, sets).select("a", "scope", F.explode(differences).alias("gram")))
     counts = differing.groupBy("scope", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
     least_out = measured.where("out").groupBy("scope").agg(F.min("excess").alias("least_out"))
     # Differences of one set alone are the rarest and come first; only their number counts.
-    ordered = (
+    shared_differences = (
         differing.join(counts, ["scope", "gram"]).groupBy("a", "scope")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
         .join(measured, ["a", "scope"])
         .join(least_out, "scope")
         .withColumn("node", F.when(F.col("out"), F.col("a")).otherwise(F.col("hub.a")))
-        .select(
-            "a", "scope", "node", "excess", "out", "least_out", F.col("hub.excess").alias("least"),
-            (F.size("grams") / F.col("apart")).alias("typical"),
-            F.posexplode("grams").alias("place", "one"), F.size("grams").alias("n"),
+        .withColumn("n", F.size("grams"))
+    )
+    # Two sets must share enough of their differences, so they meet in one that leaves as many
+    # after it. A set without the hub may meet any other, one with it only those without.
+    partner = F.when(F.col("out"), F.col("hub.excess")).otherwise(F.col("least_out"))
+    enough_after = F.greatest(F.ceil((F.col("excess") + partner) / (2 * scale)), F.lit(1))
+    reached = F.greatest(F.col("n") - enough_after + 1, F.lit(0)).cast("int")
+    ordered = store(
+        shared_differences.select(
+            "a", "scope", "node", "excess", "out", "least_out", "n", (F.col("n") / F.col("apart")).alias("typical"),
+            F.posexplode(F.slice("grams", F.lit(1), reached)).alias("place", "one"),
         )
         .withColumn("after", F.col("n") - F.col("place"))
-    )
-    # Whether a set may meet one without the hub here; those without it may also meet one with it.
-    far = F.col("after") * 2 * scale >= F.col("excess") + F.col("least_out")
-    near = F.col("out") & (F.col("after") * 2 * scale >= F.col("excess") + F.col("least"))
-    ordered = stored(
-        ordered.withColumn("far", far).where(F.col("far") | near)
+        .withColumn("far", F.col("after") * 2 * scale >= F.col("excess") + F.col("least_out"))
         .select("a", "scope", "node", "excess", "out", "far", "typical", "after", "one.gram")
     )
-    meetings = stored(
+    meetings = store(
         ordered.groupBy("scope", "gram")
         .agg(
             F.count_if(F.col("out") & F.col("far")).alias("alone"),
@@ -250,9 +257,9 @@ def _around_centres(met: DataFrame, sets: DataFrame, percent: int, most: int) ->
         )
         for kind in ("alone", "mixed")
     ]
-    left = stored(left[0].unionByName(left[1]))
+    left = store(left[0].unionByName(left[1]))
     centres = left.groupBy("gram").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"))
-    return spokes.unionByName(found.distinct()), left.drop("typical").join(centres, "gram")
+    return spokes.unionByName(found.distinct()), stored(left.drop("typical").join(centres, "gram"))
 
 
 def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -266,15 +273,16 @@ def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
             f"doc_id {doc_id}, ref long, n_shingles long, set_id long, needed int, part array<long>",
         )
     )
-    met = candidate_grams(sets)
-    chosen = sets.groupBy("set_id").agg(F.min("ref").alias("ref")).join(met.select("set_id").distinct(), "set_id")
-    chosen = stored(chosen)
-    texts = keyed.where(RefFilter(chosen).may_hold(F.col("ref"))).select("ref", "text")
-    full = stored(
-        texts.join(chosen, "ref").select("set_id", "text").mapInArrow(_full_sets(words_each), "set_id long, grams array<long>")
-        .dropDuplicates(["set_id"])
-    )
-    links = similar_pairs(met, full, percent)
+    with temporary(docs.sparkSession) as store:
+        met = candidate_grams(sets, store)
+        chosen = sets.groupBy("set_id").agg(F.min("ref").alias("ref")).join(met.select("set_id").distinct(), "set_id")
+        chosen = store(chosen)
+        texts = keyed.where(RefFilter(chosen).may_hold(F.col("ref"))).select("ref", "text")
+        full = store(
+            texts.join(chosen, "ref").select("set_id", "text").mapInArrow(_full_sets(words_each), "set_id long, grams array<long>")
+            .dropDuplicates(["set_id"])
+        )
+        links = similar_pairs(met, full, percent)
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = connected_components(links, nodes).withColumnRenamed("node", "set_id")
 

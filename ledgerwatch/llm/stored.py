@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import checkpoint_root
@@ -16,12 +18,35 @@ FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
 
 
+def _write(df: DataFrame) -> tuple[str, DataFrame]:
+    path = f"{checkpoint_root(df.sparkSession)}/ledgerwatch/corpus/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path, df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back,
     so later steps neither compute it again nor depend on the executors that did."""
-    path = f"{checkpoint_root(df.sparkSession)}/ledgerwatch/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df)[1]
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stored`` for tables that are needed within the block only. Their folders are
+    deleted at its end, so what is used later must be stored, not just planned, before."""
+    made = []
+
+    def store(df: DataFrame) -> DataFrame:
+        path, table = _write(df)
+        made.append(path)
+        return table
+
+    try:
+        yield store
+    finally:
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def row_ref() -> Column:
