@@ -25,6 +25,8 @@ BUCKETS = 1 << 20
 #: Besides whole words, their first bytes are features, so an insult is known in all its forms.
 PREFIXES = (4, 6)
 THRESHOLD = 0.3
+#: Chances that ordinary sentences reach. Thousands of them say nothing about a long text.
+ORDINARY = 0.05
 SENTENCE_END = b".!?\n\r"
 #: Upper case to lower case, ends of sentences to line ends, other ASCII
 #: characters that are not letters or digits to spaces; every byte keeps its place.
@@ -71,9 +73,23 @@ class ToxicityModel:
 
 
 def noisy_or(scores: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """Probability that at least one of a text's sentences is toxic."""
+    """Probability that at least one of a text's sentences is toxic.
+
+    The likeliest sentence counts in full, others as far as they exceed ``ORDINARY``: a
+    text doesn't become toxic by its length."""
+    if not len(per_text):
+        return np.zeros(0)
     text = np.repeat(np.arange(len(per_text)), per_text)
-    return -np.expm1(np.bincount(text, np.log1p(-np.minimum(scores, 1 - 1e-12)), len(per_text)))
+    likeliest = np.maximum.reduceat(scores, np.cumsum(per_text) - per_text)
+
+    def clean(chance: np.ndarray) -> np.ndarray:
+        return np.log1p(-np.minimum(chance, 1 - 1e-12))
+
+    def beyond(chance: np.ndarray) -> np.ndarray:
+        return np.maximum(chance - ORDINARY, 0) / (1 - ORDINARY)
+
+    others = np.bincount(text, clean(beyond(scores)), len(per_text)) - clean(beyond(likeliest))
+    return -np.expm1(others + clean(likeliest))
 
 
 def fit(

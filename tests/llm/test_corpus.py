@@ -250,3 +250,17 @@ def test_empty_tables_give_empty_results(spark, docs, benchmark):
         language.identify_languages(none, language.train_languages(none, labels)),
     ):
         assert result.count() == 0
+
+
+def test_length_alone_makes_no_text_toxic():
+    """The insults are made-up words."""
+    rnd = random.Random(2)
+    texts = [". ".join(prose(i * 50 + k, 8) for k in range(rnd.randrange(2, 12))) for i in range(400)]
+    labels = np.array([i % 5 == 0 for i in range(400)], int)
+    texts = [f"{t}. you {rnd.choice(['zorgblat', 'fnarkel'])} {prose(i, 3)}" if toxic else t for i, (t, toxic) in enumerate(zip(texts, labels))]
+    model = toxicity.fit([t.encode() for t in texts], labels, np.ones(400))
+    numbers = "\n".join(f"{i} {7 * i}" for i in range(10_000))
+    long = ". ".join(prose(9000 + i, 8) for i in range(3000))
+    bags = toxicity.Sentences.of([t.encode() for t in (numbers, long, f"{long}. you zorgblat", "you fnarkel", "")])
+    scores = toxicity.noisy_or(model.sentence_scores(bags), bags.per_text)
+    assert (scores >= toxicity.THRESHOLD).tolist() == [False, False, True, True, False]
