@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.passages import mix
-from ledgerwatch.llm.stored import RefFilter, row_ref, stored, temporary
+from ledgerwatch.llm.stored import RefFilter, columns_of, row_ref, stored, temporary
 from ledgerwatch.llm.text import list_array, text_slices, utf8, word_hashes
 from ledgerwatch.operators.graph import connected_components
 from ledgerwatch.session import enable_checkpoints
@@ -263,7 +263,8 @@ def _around_centres(
 
 
 def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``near_duplicate_groups`` with ``ref``, the reference of each row."""
+    """``near_duplicate_groups`` with ``ref``, the reference of each row, and ``first``, that
+    of the row with the smallest id in its group (null without words)."""
     enable_checkpoints(docs.sparkSession)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", row_ref().alias("ref"))
@@ -286,14 +287,17 @@ def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = connected_components(links, nodes).withColumnRenamed("node", "set_id")
 
-    least = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "ref")
+    least = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(by_id).alias("least"))
     groups = least.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    smallest = groups.groupBy("label").agg(F.min("least").alias("component_id"))
-    of_set = groups.join(smallest, "label").select("set_id", "component_id")
+    smallest = groups.groupBy("label").agg(F.min("least").alias("first"))
+    of_set = groups.join(smallest, "label").select("set_id", "first")
     return (
         sets.select("doc_id", "ref", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
         .join(of_set, "set_id", "left")
-        .select("doc_id", "ref", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select(
+            "doc_id", "ref", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.col("first.ref").alias("first")
+        )
     )
 
 
@@ -305,20 +309,21 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     and are compared once. A null id stays a row; it is never the smallest unless
     all ids of its group are null. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return _groups(docs, words_each, percent).drop("ref")
+    return _groups(docs, words_each, percent).drop("ref", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+    """``docs`` with one document of each group: the one with the smallest id, nulls last.
 
-    Of rows that repeat with id and text one stays. Texts without words stay unless
-    so repeated, and so do rows with a null id. All columns are kept.
+    Where different texts of a group share that id, one of them stays, and of rows that
+    repeat with id and text one does. Texts without words stay unless so repeated. All
+    columns are kept.
     """
     judged = _groups(docs, words_each, percent).groupBy("ref").agg(
-        F.count("*").alias("rows"), F.max(F.coalesce(F.col("component_id") != F.col("doc_id"), F.lit(False))).alias("drop")
+        F.count("*").alias("rows"), F.max(F.coalesce(F.col("first") != F.col("ref"), F.lit(False))).alias("drop")
     )
     judged = stored(judged.where("drop or rows > 1"))
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_ref().alias("ref"))
+    keyed = docs.select(F.struct(*columns_of(docs)).alias("doc"), row_ref().alias("ref"))
     touched = RefFilter(judged).may_hold(F.col("ref"))
     looked_up = keyed.where(touched).join(judged, "ref", "left")
     repeated = looked_up.where("not drop").groupBy("ref").agg(F.first("doc").alias("doc"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.llm.stored import RefFilter, row_ref, stored
+from ledgerwatch.llm.stored import RefFilter, columns_of, row_ref, stored
 from ledgerwatch.llm.text import cut_words, merge_spans, text_slices, utf8, word_hashes
 
 WINDOW = 35
@@ -198,11 +198,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cuts = stored(
         repeated_windows(docs).groupBy("ref").agg(F.collect_set(F.struct("first", "n")).alias("cuts"))
     )
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_ref().alias("ref"))
+    keyed = docs.select(F.struct(*columns_of(docs)).alias("doc"), row_ref().alias("ref"))
     touched = RefFilter(cuts).may_hold(F.col("ref"))
-    no_cuts = F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts")
-    rows = keyed.where(touched).join(cuts, "ref", "left").select("doc.*", F.col("cuts").alias("_cuts")).unionByName(
-        keyed.where(~touched).select("doc.*", no_cuts.alias("_cuts"))
+    no_cuts = F.lit(None).cast(cuts.schema["cuts"].dataType)
+    # A name that is longer than all others clashes with none.
+    cuts_name = "cuts".ljust(1 + max(map(len, docs.columns)), "_")
+    rows = keyed.where(touched).join(cuts, "ref", "left").select("doc.*", F.col("cuts").alias(cuts_name)).unionByName(
+        keyed.where(~touched).select("doc.*", no_cuts.alias(cuts_name))
     )
     place = docs.columns.index("text")
 
@@ -210,7 +212,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             texts, new = utf8(batch.column("text")), batch.column("text").to_pylist()
             n_words, n_removed = [len(t.split()) for t in texts], [0] * len(texts)
-            for k, cuts in enumerate(batch.column("_cuts").to_pylist()):
+            for k, cuts in enumerate(batch.column(cuts_name).to_pylist()):
                 if cuts:
                     spans = np.array(sorted((c["first"], c["first"] + c["n"] - 1 + WINDOW) for c in cuts))
                     spans = merge_spans(spans[:, 0], spans[:, 1])

@@ -38,8 +38,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def fold(doc_id: Column, folds: int) -> Column:
-    """The fold a document belongs to, from 0."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+    """The fold a document belongs to, from 0; -1 without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 @F.pandas_udf(T.StringType())

@@ -7,6 +7,8 @@ their number follows the data and no row of another shard moves.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 #: matter where one key alone is over the limit.
 KEY_BITS, ROW_BITS = 40, 22
 BITS = KEY_BITS + ROW_BITS
-#: Bits by which sizes are counted in one pass.
+#: Most bits by which sizes are counted in one pass.
 STEP = 12
 
 
@@ -31,13 +33,16 @@ def build_directory(addressed: DataFrame, max_bytes: int) -> pd.DataFrame:
     """The shards of rows with ``address`` and ``size``: ``depth``, ``prefix``
     and ``bytes``, in address order.
 
-    Sizes are summed by the next ``STEP`` bits, for all rows first and then for
-    oversized shards only, so the driver holds some entries per shard, never rows.
+    Sizes are summed by the next bits, for all rows first and then for oversized shards
+    only. There are as many bits as these shards should need on average, so the driver
+    holds a few entries per shard, never rows.
     """
     done: list[tuple[int, int, int]] = []
     depth, rows = 0, addressed
+    average = addressed.agg(F.sum("size")).first()[0] or 0
     while True:
-        above, depth = depth, min(depth + STEP, BITS)
+        bits = math.ceil(math.log2(max(2.0, 2 * average / max_bytes)))
+        above, depth = depth, min(depth + min(bits, STEP), BITS)
         prefix = F.shiftright("address", BITS - depth)
         counted = rows.groupBy(prefix.alias("prefix")).agg(F.sum("size").alias("bytes"))
         sizes = {(depth, r["prefix"]): r["bytes"] for r in counted.collect()}
@@ -59,6 +64,7 @@ def build_directory(addressed: DataFrame, max_bytes: int) -> pd.DataFrame:
                 pending += [x for x in ((at + 1, 2 * p), (at + 1, 2 * p + 1)) if x in sums]
         if not oversized:
             break
+        average = sum(sizes[depth, p] for p in oversized) / len(oversized)
         large = addressed.sparkSession.createDataFrame([(p,) for p in oversized], "large long")
         rows = rows.join(F.broadcast(large), prefix == F.col("large"), "left_semi")
     out = pd.DataFrame(done, columns=["depth", "prefix", "bytes"])

@@ -49,6 +49,11 @@ def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, whatever characters their names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def row_ref() -> Column:
     """A number that stands for a document: equal only for equal ids and texts."""
     return F.xxhash64("doc_id", "text")

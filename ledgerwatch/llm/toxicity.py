@@ -99,14 +99,15 @@ def fit(
     rounds: int = 125,
     min_texts: int = 4,
     wrong_labels: float = 0.05,
-    shrink: float = 3e-5,
+    shrink: float = 0.04,
 ) -> ToxicityModel:
     """Train the sentence model on labelled texts by gradient ascent (Adam).
 
     ``importance`` weighs each text, so a sample balanced by label still gives
     probabilities for the corpus. Words of fewer than ``min_texts`` texts get
     no weight. ``wrong_labels`` is the assumed share of clean texts labelled
-    toxic; it keeps them from teaching the model random words.
+    toxic; it keeps them from teaching the model random words. ``shrink`` pulls weights to
+    0 and counts less the more texts there are.
     """
     bags = Sentences.of(texts)
     sentence = np.repeat(np.arange(len(bags.lengths), dtype=np.int32), bags.lengths)
@@ -131,7 +132,7 @@ def fit(
         pull = (1 - wrong_labels) * clean / (wrong_labels + (1 - wrong_labels) * (1 - clean))
         slope = np.where(toxic, pull[text], -1.0) * p * scale[text]
         grad = np.append(np.bincount(feature, slope[sentence], len(known)), slope.sum())
-        grad[:-1] -= shrink * w[:-1]
+        grad[:-1] -= shrink / len(texts) * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         spread = 0.99 * spread + 0.01 * grad**2
         # Small steps first: all words of a sentence move together until they differ.

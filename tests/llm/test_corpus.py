@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from ledgerwatch.llm import (
     bpe, chat, decontamination, language, near_duplicates, passages, sharding, toxicity, url_rules, vectors,
 )
+from ledgerwatch.llm.samples import labelled_texts
 from ledgerwatch.session import enable_checkpoints
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -264,3 +265,29 @@ def test_length_alone_makes_no_text_toxic():
     bags = toxicity.Sentences.of([t.encode() for t in (numbers, long, f"{long}. you zorgblat", "you fnarkel", "")])
     scores = toxicity.noisy_or(model.sentence_scores(bags), bags.per_text)
     assert (scores >= toxicity.THRESHOLD).tolist() == [False, False, True, True, False]
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    enable_checkpoints(spark)
+    rows = [(i, prose(8, 60) + " " + prose(20 + i, 60), "kept", "too") for i in range(3)]
+    given = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string, _cuts string")
+    for out in (passages.remove_repeats(given), near_duplicates.drop_near_duplicates(given)):
+        assert {(r["a.b"], r["_cuts"]) for r in out.collect()} == {("kept", "too")} and out.count() == 3
+
+
+def test_one_near_copy_stays_where_ids_repeat_or_lack(spark):
+    enable_checkpoints(spark)
+    base = prose(5, 100)
+    rows = [(1, base), (1, base + " more"), (None, base + " extra"), (None, prose(6, 100)), (2, base), (3, None), (4, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0) for r in kept) == [0, 1, 3, 4]
+
+
+def test_samples_draw_usable_texts_and_count_an_id_once(spark):
+    rows = [(i, "long " * 50 if i % 2 else f"text {i}") for i in range(200)] + [(0, "text 0")] * 50 + [(None, "x"), (500, None)]
+    labels = [(i, int(i < 20)) for i in range(200)] * 3 + [(500, 1), (None, 1), (7, None)]
+    given = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, label int")
+    sample = labelled_texts(*given, per_label=12, max_bytes=100)
+    assert sample["doc_id"].is_unique and set(sample["doc_id"] % 2) == {0}
+    assert sample["label"].value_counts().to_dict() == {0: 12, 1: 10}
+    assert sample.groupby("label")["importance"].sum().round(6).to_dict() == {0: 90, 1: 10}
