@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import bpe, decontamination, near_duplicates, passages, queries, toxicity
-from ledgerwatch.llm.stored import stored
+from ledgerwatch.llm.stored import columns_of, stored
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -33,13 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles are 80 percent alike.
-    Documents without words, and rows with a null id, stay."""
+    Documents without words stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 35 words or more that several places share."""
-    return _recounted(passages.remove_repeats(docs).select(*docs.columns))
+    return _recounted(passages.remove_repeats(docs).select(*columns_of(docs)))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
