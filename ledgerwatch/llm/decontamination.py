@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.stored import plain_names
 from ledgerwatch.llm.text import cut_words, merge_spans, text_slices, utf8
 
 WINDOW = 10
@@ -219,4 +220,5 @@ def remove_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
                 batch = batch.set_column(place, "text", pa.array(new, pa.string()))
             yield batch
 
-    return docs.mapInArrow(clean, docs.schema)
+    plain = docs.toDF(*plain_names(docs.columns))
+    return plain.mapInArrow(clean, plain.schema).toDF(*docs.columns)

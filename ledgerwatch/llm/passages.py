@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.llm.stored import RefFilter, columns_of, row_ref, stored
+from ledgerwatch.llm.stored import RefFilter, columns_of, plain_names, row_ref, stored
 from ledgerwatch.llm.text import cut_words, merge_spans, text_slices, utf8, word_hashes
 
 WINDOW = 35
@@ -201,18 +201,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct(*columns_of(docs)).alias("doc"), row_ref().alias("ref"))
     touched = RefFilter(cuts).may_hold(F.col("ref"))
     no_cuts = F.lit(None).cast(cuts.schema["cuts"].dataType)
-    # A name that is longer than all others clashes with none.
-    cuts_name = "cuts".ljust(1 + max(map(len, docs.columns)), "_")
-    rows = keyed.where(touched).join(cuts, "ref", "left").select("doc.*", F.col("cuts").alias(cuts_name)).unionByName(
-        keyed.where(~touched).select("doc.*", no_cuts.alias(cuts_name))
-    )
+    names = plain_names(docs.columns)
+    rows = keyed.where(touched).join(cuts, "ref", "left").select("doc.*", "cuts").union(
+        keyed.where(~touched).select("doc.*", no_cuts)
+    ).toDF(*names, "cuts")
     place = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts, new = utf8(batch.column("text")), batch.column("text").to_pylist()
             n_words, n_removed = [len(t.split()) for t in texts], [0] * len(texts)
-            for k, cuts in enumerate(batch.column(cuts_name).to_pylist()):
+            for k, cuts in enumerate(batch.column("cuts").to_pylist()):
                 if cuts:
                     spans = np.array(sorted((c["first"], c["first"] + c["n"] - 1 + WINDOW) for c in cuts))
                     spans = merge_spans(spans[:, 0], spans[:, 1])
@@ -221,9 +220,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = batch.columns[:-1]
             columns[place] = pa.array(new, pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], schema_names
+                [*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*names, *counts]
             )
 
-    schema_names = [*docs.columns, "n_words", "n_removed"]
-    schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return rows.mapInArrow(cut, schema)
+    counts = ["n_words", "n_removed"]
+    schema = T.StructType([*rows.schema[:-1], *(T.StructField(name, T.LongType()) for name in counts)])
+    return rows.mapInArrow(cut, schema).toDF(*docs.columns, *counts)

@@ -54,6 +54,11 @@ def columns_of(df: DataFrame) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
 
 
+def plain_names(names: list[str]) -> list[str]:
+    """Names that Python functions can take in place of any others; ``text`` stays."""
+    return [name if name == "text" else f"c{i}" for i, name in enumerate(names)]
+
+
 def row_ref() -> Column:
     """A number that stands for a document: equal only for equal ids and texts."""
     return F.xxhash64("doc_id", "text")

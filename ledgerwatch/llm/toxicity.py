@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerwatch.llm.samples import labelled_texts
+from ledgerwatch.llm.stored import plain_names
 from ledgerwatch.llm.text import text_slices, utf8, word_hashes
 
 BUCKETS = 1 << 20
@@ -214,4 +215,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
             scores = noisy_or(shared.value.sentence_scores(sentences), sentences.per_text)
             yield batch.filter(pc.less(pa.array(scores), threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    plain = docs.toDF(*plain_names(docs.columns))
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)

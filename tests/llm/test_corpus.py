@@ -267,12 +267,16 @@ def test_length_alone_makes_no_text_toxic():
     assert (scores >= toxicity.THRESHOLD).tolist() == [False, False, True, True, False]
 
 
-def test_pipeline_stages_keep_columns_of_any_name(spark):
+def test_pipeline_stages_keep_columns_of_any_name(spark, benchmark):
     enable_checkpoints(spark)
     rows = [(i, prose(8, 60) + " " + prose(20 + i, 60), "kept", "too") for i in range(3)]
-    given = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string, _cuts string")
-    for out in (passages.remove_repeats(given), near_duplicates.drop_near_duplicates(given)):
-        assert {(r["a.b"], r["_cuts"]) for r in out.collect()} == {("kept", "too")} and out.count() == 3
+    given = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string, cuts string")
+    harmless = toxicity.ToxicityModel(np.zeros(toxicity.BUCKETS), -40.0)
+    for out in (
+        passages.remove_repeats(given), near_duplicates.drop_near_duplicates(given),
+        toxicity.drop_toxic(given, harmless), decontamination.remove_contamination(given, benchmark),
+    ):
+        assert [(r["a.b"], r["cuts"]) for r in out.collect()] == [("kept", "too")] * 3
 
 
 def test_one_near_copy_stays_where_ids_repeat_or_lack(spark):
