@@ -211,6 +211,41 @@ def account_risk_summary(
     )
 
 
+def detection_rate_report(
+    transfer_events: DataFrame, decisions: DataFrame, blocklist: DataFrame, default_rules: list[str], goal: float = 0.9
+) -> DataFrame:
+    """How many blocklisted and how many other senders each rule flags: one row per rule,
+    and one for ``ALL``, the ``default_rules`` together.
+
+    ``decisions`` hold the ``rejected_rules`` of all rules for each transfer number. An
+    account is flagged when any transfer it sent is rejected.
+    """
+    rejected = F.coalesce("rejected_rules", F.array().cast("array<string>"))
+    flags = {r: F.array_contains(rejected, r) for r in rules.ALL_RULES}
+    flags["ALL"] = F.arrays_overlap(rejected, F.array(*map(F.lit, default_rules)))
+    listed = blocklist.select(F.col("account_number").alias("source_account"), F.lit(True).alias("listed")).distinct()
+    accounts = (
+        transfer_events.select("source_account", NUMBER).where("source_account is not null").distinct()
+        .join(decisions.select(NUMBER, "rejected_rules"), NUMBER, "left")
+        .groupBy("source_account").agg(*[F.bool_or(flag).alias(r) for r, flag in flags.items()])
+        .join(listed, "source_account", "left")
+        .withColumn("listed", F.coalesce("listed", F.lit(False)))
+    )
+    per_rule = [
+        F.struct(F.lit(r).alias("rule_id"), F.count_if(F.col("listed") & F.col(r)).alias("n_caught"),
+                 F.count_if(~F.col("listed") & F.col(r)).alias("n_false_alarms"))
+        for r in flags
+    ]
+    totals = accounts.agg(
+        F.count_if("listed").alias("n_malicious"), F.count_if(~F.col("listed")).alias("n_other"), F.array(*per_rule).alias("rules")
+    )
+    rate = F.try_divide("n_caught", "n_malicious")
+    return totals.select("n_malicious", "n_other", F.inline("rules")).select(
+        "rule_id", "n_malicious", "n_caught", rate.alias("detection_rate"), "n_other", "n_false_alarms",
+        F.try_divide("n_false_alarms", "n_other").alias("false_alarm_rate"), (rate >= goal).alias("meets_goal"),
+    )
+
+
 def review_sample(
     decisions: DataFrame,
     seed: int = 7,
@@ -248,6 +283,25 @@ SELECT d.day, n.rule_id, count(*) AS n_transfers, count(*) FILTER (WHERE rej) AS
 FROM n LEFT JOIN d USING (number_of_transfer) GROUP BY d.day, n.rule_id
 """
 
+DETECTION_RATE_SQL = f"""
+WITH rejections AS (
+  SELECT number_of_transfer, rule_id FROM ({rules.ALL_RULE_VERDICTS_SQL}) WHERE NOT approved
+  UNION SELECT number_of_transfer, 'ALL' FROM ({TRANSFER_DECISIONS_SQL}) WHERE NOT approved),
+accounts AS (SELECT DISTINCT source_account AS account, source_account IN
+                    (SELECT account_number FROM malicious_accounts WHERE account_number IS NOT NULL) AS listed
+             FROM transfer_events WHERE source_account IS NOT NULL),
+flagged AS (SELECT DISTINCT rule_id, source_account AS account FROM transfer_events JOIN rejections USING (number_of_transfer)),
+counts AS (SELECT r.rule_id, count(*) FILTER (WHERE listed) AS n_malicious,
+                  count(*) FILTER (WHERE listed AND f.account IS NOT NULL) AS n_caught,
+                  count(*) FILTER (WHERE NOT listed) AS n_other,
+                  count(*) FILTER (WHERE NOT listed AND f.account IS NOT NULL) AS n_false_alarms
+           FROM (SELECT unnest(['R1', 'R2', 'R3', 'R4', 'R5', 'R6', 'R7', 'ALL']) AS rule_id) r CROSS JOIN accounts a
+           LEFT JOIN flagged f ON f.rule_id = r.rule_id AND f.account = a.account GROUP BY r.rule_id)
+SELECT *, n_caught / nullif(n_malicious, 0) AS detection_rate, n_false_alarms / nullif(n_other, 0) AS false_alarm_rate,
+       n_caught / nullif(n_malicious, 0) >= 0.9 AS meets_goal
+FROM counts
+"""
+
 ACCOUNT_RISK_SUMMARY_SQL = f"""
 WITH d AS ({TRANSFER_DECISIONS_SQL}),
 t AS (SELECT * FROM transfer_events WHERE source_account IS NOT NULL),

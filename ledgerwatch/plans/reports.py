@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import session
 from ledgerwatch.functions import calendar as cal
 from ledgerwatch.functions.partitions import sql_partition_hour
-from ledgerwatch.operators import analytics, graph, quality, reports
+from ledgerwatch.operators import analytics, graph, losses, quality, reports
 from ledgerwatch.operators.edges import EDGE_SPECS, EdgeSpec, e, enrich_all_hours, lk
 from ledgerwatch.schemas import HOURLY_TABLES
 from ledgerwatch.sources.tables import read_table
@@ -100,6 +100,21 @@ def invalid_partition_rows(spark: SparkSession, tables_dir: str, out_dir: str |
     return _union(summaries)
 
 
+def enrichment_loss_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the events that enrichment drops to a repair table per edge kind; return how
+    many there are, and how many of them cleaned keys would save."""
+    session.prepare(spark)
+    root = out_dir or session.job_dir(spark, tables_dir, "losses")
+    summaries = []
+    for kind in losses.KEYS:
+        spec = EDGE_SPECS[kind]
+        given = read_table(spark, tables_dir, spec.events)
+        unmatched = losses.unmatched_events(kind, given, read_table(spark, tables_dir, spec.lookup))
+        unmatched.write.mode("overwrite").parquet(f"{root}/{kind}")
+        summaries.append(losses.loss_summary(kind, given, spark.read.schema(unmatched.schema).parquet(f"{root}/{kind}")))
+    return _union(summaries)
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     return _union([quality.late_arrivals(n, read_table(spark, tables_dir, n)) for n in HOURLY_TABLES])

@@ -164,6 +164,13 @@ def rule_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.rule_rejection_summary(v, verdicts.transfer_days(te))
 
 
+def detection_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the rules catch 90% of the blocklisted senders, and whom else they flag."""
+    te, bl = _inputs(spark, tables_dir)
+    every = verdicts.decisions_for_rules(te, bl, cards(spark, tables_dir), rules.ALL_RULES)
+    return verdicts.detection_rate_report(te, every, bl, rules.DEFAULT_RULES)
+
+
 def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     te, bl = _inputs(spark, tables_dir)
     return verdicts.account_risk_summary(te, _decisions(spark, tables_dir), bl)
