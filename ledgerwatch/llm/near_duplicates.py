@@ -32,6 +32,8 @@ from ledgerwatch.session import enable_checkpoints
 SLACK = 15
 #: So many sets that meet in one difference from their centre are compared with each other.
 FEW = 64
+#: Numbers of 64 bits that sketch the differences of a set, one bit for each.
+SKETCH = [f"bits{i}" for i in range(4)]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 Store = Callable[[DataFrame], DataFrame]
@@ -121,6 +123,23 @@ def candidate_grams(sets: DataFrame, store: Store) -> DataFrame:
     return store(rare.join(met.where("sets > 1").drop("sets"), "gram").drop("typical"))
 
 
+def sketch(gram: str) -> list[Column]:
+    """Aggregates that set, for each ``gram`` of a group, one bit of ``SKETCH``."""
+    place = F.pmod(F.xxhash64(gram), F.lit(64 * len(SKETCH))).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    return [
+        F.bit_or(F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(name)
+        for i, name in enumerate(SKETCH)
+    ]
+
+
+def most_common(x: str, y: str) -> Column:
+    """The most of its ``n`` differences that set ``x`` can have in common with ``y``:
+    a bit that only ``x`` has set stands for at least one that ``y`` lacks."""
+    lacking = [F.bit_count(F.col(f"{x}.{b}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{b}")))) for b in SKETCH]
+    return F.col(f"{x}.n") - reduce(Column.__add__, lacking)
+
+
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Both sets of each pair ``a, b``, as ``a_grams`` and ``b_grams``."""
     left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams")), "a")
@@ -151,8 +170,9 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
       with the hub, the set of least excess, which then stands for it in other links;
     * any others are similar only if at least ``(excess + excess) / 2 (100 + percent)``
       of their differences from the centre are the same. They meet in these, rarest
-      first. Where few meet they are compared with each other; where many do, as
-      copies of another version of the centre, they get a centre of their own.
+      first. Where few meet they are compared with each other, at first by sketches
+      that show most pairs to have too few in common; where many do, as copies of
+      another version of the centre, they get a centre of their own.
 
     That is repeated while it at least halves what is left; sets that no centre
     brings together are then compared with each other after all.
@@ -200,7 +220,7 @@ def _around_centres(
     # Differences of one set alone are the rarest and come first; only their number counts.
     shared_differences = (
         differing.join(counts, ["scope", "gram"]).groupBy("a", "scope")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"), *sketch("gram"))
         .join(measured, ["a", "scope"])
         .join(least_out, "scope")
         .withColumn("node", F.when(F.col("out"), F.col("a")).otherwise(F.col("hub.a")))
@@ -213,12 +233,12 @@ def _around_centres(
     reached = F.greatest(F.col("n") - enough_after + 1, F.lit(0)).cast("int")
     ordered = store(
         shared_differences.select(
-            "a", "scope", "node", "excess", "out", "least_out", "n", (F.col("n") / F.col("apart")).alias("typical"),
+            "a", "scope", "node", "excess", "out", "least_out", "n", *SKETCH, (F.col("n") / F.col("apart")).alias("typical"),
             F.posexplode(F.slice("grams", F.lit(1), reached)).alias("place", "one"),
         )
         .withColumn("after", F.col("n") - F.col("place"))
         .withColumn("far", F.col("after") * 2 * scale >= F.col("excess") + F.col("least_out"))
-        .select("a", "scope", "node", "excess", "out", "far", "typical", "after", "one.gram")
+        .select("a", "scope", "node", "excess", "out", "far", "typical", "after", "n", *SKETCH, "one.gram")
     )
     meetings = store(
         ordered.groupBy("scope", "gram")
@@ -236,7 +256,8 @@ def _around_centres(
 
     def alike(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
         same = (F.col("x.scope") == F.col("y.scope")) & (F.col("x.gram") == F.col("y.gram")) & which
-        enough = F.least("x.after", "y.after") * 2 * scale >= F.col("x.excess") + F.col("y.excess")
+        common = F.least("x.after", "y.after", most_common("x", "y"), most_common("y", "x"))
+        enough = common * 2 * scale >= F.col("x.excess") + F.col("y.excess")
         return x.alias("x").join(y.alias("y"), same & enough).select(
             F.col("x.a").alias("a"), F.col("y.a").alias("b"),
             F.struct(F.col("x.node").alias("a"), F.col("y.node").alias("b")).alias("link"),
