@@ -187,6 +187,53 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return reduce(DataFrame.unionByName, links)
 
 
+def _partners(measured: DataFrame, scale: int, kept: int) -> DataFrame:
+    """The sets of ``measured`` that may be similar to another of their scope, with the least
+    number of differences from the centre that it must share: ``enough``, and ``enough_out``
+    with a set that is ``out``. A set without the hub may meet any other, one with it only
+    those without.
+
+    Two sets cannot share more differences than either has. So the partner of a set has a
+    ``reach`` of at least its ``excess``; a few steps of reach tell the least excess of those.
+    """
+    reach = scale * F.col("apart") + kept * F.col("size")
+    steps = (
+        measured.groupBy("scope", F.floor(4 * F.log2(reach)).alias("step"))
+        .agg(F.max(reach).alias("reach"), F.min("excess").alias("any"), F.min(F.when(F.col("out"), F.col("excess"))).alias("out"))
+        .groupBy("scope").agg(F.collect_list(F.struct("reach", "any", "out")).alias("steps"))
+    )
+
+    def enough(which: str) -> Column:
+        within = F.filter("steps", lambda step: step["reach"] >= F.col("excess"))
+        least = F.array_min(F.transform(within, lambda step: step[which]))
+        needed = F.ceil((F.col("excess") + least) / (2 * scale))
+        return F.when(needed > 1, needed).when(least.isNotNull(), 1)
+
+    return (
+        measured.join(steps, "scope")
+        .withColumn("enough_out", enough("out"))
+        .withColumn("enough", F.when(F.col("out"), enough("any")).otherwise(F.col("enough_out")))
+        .drop("steps").where("enough is not null")
+    )
+
+
+def _hopeful(lists: DataFrame) -> DataFrame:
+    """The sets (``a``, ``scope``) that may have ``enough`` of their differences ``grams`` in
+    common with another. Without ``enough - tested`` of them, whichever these are, ``tested``
+    of the rest must still occur elsewhere. The order is that of the fingerprints, so part of
+    each list tells before all are looked up."""
+    shared = (
+        lists.select("scope", "out", F.explode("grams").alias("gram"))
+        .groupBy("scope", "gram").agg(F.count("*").alias("sets"), F.max("out").alias("any_out"))
+        .where("sets > 1 and any_out").select("scope", "gram")
+    )
+    tested = F.ceil(F.col("enough") / 4)
+    reached = F.greatest(F.size("grams") - F.col("enough") + tested, F.lit(0)).cast("int")
+    first = lists.select("a", "scope", tested.alias("tested"), F.explode(F.slice("grams", F.lit(1), reached)).alias("gram"))
+    found = first.join(shared, ["scope", "gram"]).groupBy("a", "scope", "tested").agg(F.count("*").alias("found"))
+    return found.where("found >= tested").select("a", "scope")
+
+
 def _around_centres(
     met: DataFrame, sets: DataFrame, percent: int, most: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
@@ -213,31 +260,31 @@ def _around_centres(
         .where("any_out and sets > 1").select("gram")
     )
     members = met.join(open_groups, "gram").select(*member).distinct()
+    measured = store(_partners(measured, scale, kept))
     differences = F.array_union(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams"))
-    differing = store(compare(members, sets).select("a", "scope", F.explode(differences).alias("gram")))
+    lists = store(compare(members, sets).select("a", "scope", F.sort_array(differences).alias("grams")))
+    differing = store(
+        lists.join(_hopeful(lists.join(measured, ["a", "scope"])), ["a", "scope"])
+        .select("a", "scope", F.explode("grams").alias("gram"))
+    )
     counts = differing.groupBy("scope", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    least_out = measured.where("out").groupBy("scope").agg(F.min("excess").alias("least_out"))
     # Differences of one set alone are the rarest and come first; only their number counts.
     shared_differences = (
         differing.join(counts, ["scope", "gram"]).groupBy("a", "scope")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"), *sketch("gram"))
         .join(measured, ["a", "scope"])
-        .join(least_out, "scope")
         .withColumn("node", F.when(F.col("out"), F.col("a")).otherwise(F.col("hub.a")))
         .withColumn("n", F.size("grams"))
     )
-    # Two sets must share enough of their differences, so they meet in one that leaves as many
-    # after it. A set without the hub may meet any other, one with it only those without.
-    partner = F.when(F.col("out"), F.col("hub.excess")).otherwise(F.col("least_out"))
-    enough_after = F.greatest(F.ceil((F.col("excess") + partner) / (2 * scale)), F.lit(1))
-    reached = F.greatest(F.col("n") - enough_after + 1, F.lit(0)).cast("int")
+    # Sets meet in a difference that leaves enough after it.
+    reached = F.greatest(F.col("n") - F.col("enough") + 1, F.lit(0)).cast("int")
     ordered = store(
         shared_differences.select(
-            "a", "scope", "node", "excess", "out", "least_out", "n", *SKETCH, (F.col("n") / F.col("apart")).alias("typical"),
+            "a", "scope", "node", "excess", "out", "enough_out", "n", *SKETCH, (F.col("n") / F.col("apart")).alias("typical"),
             F.posexplode(F.slice("grams", F.lit(1), reached)).alias("place", "one"),
         )
         .withColumn("after", F.col("n") - F.col("place"))
-        .withColumn("far", F.col("after") * 2 * scale >= F.col("excess") + F.col("least_out"))
+        .withColumn("far", F.col("after") >= F.col("enough_out"))
         .select("a", "scope", "node", "excess", "out", "far", "typical", "after", "n", *SKETCH, "one.gram")
     )
     meetings = store(
