@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import session
-from ledgerwatch.operators import features, scoring
+from ledgerwatch.operators import drift, features, scoring
 from ledgerwatch.sources import models
 from ledgerwatch.sources.tables import Tables
 
@@ -38,6 +38,18 @@ def transfer_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.transfer_features(t.transfer_events, t.account_info)
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each transfer feature moved from one month to the next; large values call
+    for a new model. Counts per month and value are kept, so features are computed once."""
+    rows = transfer_feature_table(spark, tables_dir)
+    compared = {c: F.col(c) for c in rows.columns if c not in features.TRANSFER_KEY or c == "transaction_amount"}
+    # Last digits of quotients depend on the order of summation.
+    compared |= {"seconds_since_last": F.round("seconds_since_last", 6), "amount_ratio": F.round("amount_ratio", 9)}
+    path = f"{out_dir or session.job_dir(spark, tables_dir, 'feature_drift')}/counts"
+    drift.value_counts(rows, "transaction_timestamp", compared).write.mode("overwrite").parquet(path)
+    return drift.monthly_drift(spark.read.parquet(path))
+
+
 def malicious_account_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a classifier of malicious accounts on the blocklist and score every account.
 
