@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import session
-from ledgerwatch.operators import signals
+from ledgerwatch.operators import rings, signals
 from ledgerwatch.sources.tables import Tables
 
 
@@ -28,8 +28,19 @@ def transfer_velocity_by_account(spark: SparkSession, tables_dir: str, span: dt.
     return signals.transfer_velocity(_tables(spark, tables_dir).transfer_events, span)
 
 
+def _identifier_links(t: Tables) -> DataFrame:
+    return signals.identifier_links(t.ip_info, t.card_info, t.account_info, t.account_identifiers)
+
+
 def shared_identifier_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers whose sender and receiver share an IP, card, email or phone."""
     t = _tables(spark, tables_dir)
-    links = signals.identifier_links(t.ip_info, t.card_info, t.account_info, t.account_identifiers)
-    return signals.shared_identifier_transfers(t.transfer_events, links)
+    return signals.shared_identifier_transfers(t.transfer_events, _identifier_links(t))
+
+
+def fraud_ring_report(spark: SparkSession, tables_dir: str, max_share: int = 100) -> DataFrame:
+    """Groups of accounts joined by shared identifiers, their blocklisted members and the
+    money moved inside, out and in."""
+    session.job_dir(spark, tables_dir, "graph")
+    t = _tables(spark, tables_dir)
+    return rings.ring_report(rings.ring_members(_identifier_links(t), max_share), t.transfer_events, t.malicious_accounts)
