@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import edges
 from ledgerwatch.operators.edges import CARD, EDGE_SPECS, IP, PHONE, TRANSFER, enrich_all_hours, enrich_hour
 from ledgerwatch.plans import enrichment
 from ledgerwatch.sources import sinks
@@ -208,3 +209,17 @@ def test_backfill_covers_every_hour_in_any_time_zone(spark, sf001, out_dir, monk
         monkeypatch.undo()
         time.tzset()
     assert got == want and len(got) > 20
+
+
+def test_edges_of_a_busy_address_are_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(edges, "BLOCK_ROWS", 2)
+    root = write_tables(spark, {
+        "ip_events": [{"IP": "10.0.0.1", "IP_owner_name": str(n), **parts()} for n in range(7)]
+        + [{"IP": "10.0.0.2", "IP_owner_name": "x", **parts()}, {"IP_owner_name": "no address", **parts()}],
+        "ip_info": [{"account_ID": str(n), "IP_event": ip} for ip, of in (("10.0.0.1", 5), ("10.0.0.2", 1)) for n in range(of)],
+    })
+    made = enrich_all_hours(EDGE_SPECS["ip"], read_table(spark, root, "ip_events"), read_table(spark, root, "ip_info"))
+    rows = made.select("IP_owner_name", "dst", "src", F.spark_partition_id().alias("task")).collect()
+    want = [(str(n), str(account)) for n in range(7) for account in range(5)] + [("x", "0")]
+    assert sorted((r[0], r[1]) for r in rows) == sorted(want)
+    assert len({r["task"] for r in rows if r["src"] == "10.0.0.1"}) > 1
