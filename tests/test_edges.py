@@ -2,6 +2,7 @@
 hour-slice replacement and a resumable backfill."""
 
 import datetime as dt
+import os
 import time
 
 import pytest
@@ -223,3 +224,11 @@ def test_edges_of_a_busy_address_are_made_by_several_tasks(spark, monkeypatch):
     want = [(str(n), str(account)) for n in range(7) for account in range(5)] + [("x", "0")]
     assert sorted((r[0], r[1]) for r in rows) == sorted(want)
     assert len({r["task"] for r in rows if r["src"] == "10.0.0.1"}) > 1
+
+
+def test_small_hours_are_written_by_several_tasks(spark, out_dir):
+    hours = spark.range(48).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("hour_start"))
+    sinks.replace_partitions(sinks.add_hour_parts(hours).drop("hour_start"), f"{out_dir}/t")
+    files = [f for _, _, names in os.walk(f"{out_dir}/t") for f in names if f.endswith(".parquet")]
+    assert len(files) == 48 and len({f[:10] for f in files}) > 1
+    assert sorted(r["id"] for r in sinks.read_hour_table(spark, f"{out_dir}/t").collect()) == list(range(48))
