@@ -258,3 +258,18 @@ def enrich_all_hours(spec: EdgeSpec, events: DataFrame, lookup: DataFrame) -> Da
         F.col("hour_start").isNotNull()
     )
     return enrich_hours(spec, hourly, lookup, keep=["hour_start"])
+
+
+def address_edges(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The IP edges of every valid hour, equal ends once: ``edge_rows`` counts them,
+    ``timestamp`` is their earliest time and ``last_timestamp`` their latest.
+
+    Sightings of an address are counted before they meet its accounts, so an address
+    that is frequent on both sides makes one row per account.
+    """
+    seen = events.where(partition_hour().isNotNull()).groupBy("IP").agg(
+        F.count("*").alias("edge_rows"),
+        F.min("IP_created_timestamp").alias("IP_created_timestamp"),
+        F.max("IP_created_timestamp").alias("last_timestamp"),
+    )
+    return enrich(replace(IP, extras=[]), seen, lookup, keep=["edge_rows", "last_timestamp"])

@@ -8,9 +8,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import edges
+from ledgerwatch.operators import edges, graph
 from ledgerwatch.operators.edges import CARD, EDGE_SPECS, IP, PHONE, TRANSFER, enrich_all_hours, enrich_hour
-from ledgerwatch.plans import enrichment
+from ledgerwatch.plans import enrichment, reports
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import read_table
 from tests.helpers import canon, utc, write_tables
@@ -232,3 +232,15 @@ def test_small_hours_are_written_by_several_tasks(spark, out_dir):
     files = [f for _, _, names in os.walk(f"{out_dir}/t") for f in names if f.endswith(".parquet")]
     assert len(files) == 48 and len({f[:10] for f in files}) > 1
     assert sorted(r["id"] for r in sinks.read_hour_table(spark, f"{out_dir}/t").collect()) == list(range(48))
+
+
+def test_vertices_count_a_busy_address_before_it_meets_its_accounts(spark):
+    seen = [{"IP": "10.0.0.1", "IP_created_timestamp": utc(2023, 8, 12, h), **parts()} for h in (1, 2, 3)]
+    root = write_tables(spark, {
+        "ip_events": seen + [{"IP": "10.0.0.1", **parts()}, {"IP": "10.0.0.1", **parts(h="24")}],
+        "ip_info": [{"account_ID": a, "IP_event": "10.0.0.1"} for a in ("a", "b", "b")],
+    })
+    assert sum(kind.count() for kind in reports.all_edges(spark, root)) == 3
+    every = [enrich_all_hours(s, read_table(spark, root, s.events), read_table(spark, root, s.lookup)) for s in EDGE_SPECS.values()]
+    want = canon(graph.vertex_table(every).collect())
+    assert canon(reports.vertex_table(spark, root).collect()) == want and len(want) == 3
