@@ -2,7 +2,9 @@
 
 import datetime as dt
 import random
+import string
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 
@@ -104,6 +106,20 @@ def test_risk_propagation_matches_power_iteration(spark):
             assert abs(got[n] - s[idx[n]]) <= 1e-3 * s[idx[n]], n
 
 
+def test_rounds_of_risk_propagation_keep_no_account_names(spark, out_dir):
+    rnd, length = random.Random(3), 10_000
+    # Random letters, which compression hardly shortens.
+    names = ["".join(rnd.choices(string.ascii_letters + string.digits, k=length)) for _ in range(12)]
+    rows = [tx(i, names[i % 12], names[(i * 5 + 1 + i // 12) % 12], BASE) for i in range(40)]
+    bl = spark.createDataFrame([("1.1.1.1", names[1], None, None, None)], MALICIOUS_ACCOUNTS)
+    spark.sparkContext.setCheckpointDir(out_dir)
+    graph.risk_propagation_rank(spark.createDataFrame(rows, TRANSFER_EVENTS), bl, tolerance=1e-4)
+    kept = sum(f.stat().st_size for f in Path(out_dir).rglob("part-*"))
+    edges = {(r[0], r[2]) for r in rows if r[0] != r[2]}
+    # The names stand once in the edges and once in the list of accounts.
+    assert kept < 1.5 * length * (2 * len(edges) + len(names))
+
+
 def test_vertex_degrees(spark):
     edges = spark.createDataFrame(
         [("a", "b", BASE, "ACCOUNT", "ACCOUNT", "TRANSFER"), ("a", "c", BASE + dt.timedelta(1), "ACCOUNT", "ACCOUNT", "TRANSFER"),
