@@ -234,6 +234,14 @@ def test_small_hours_are_written_by_several_tasks(spark, out_dir):
     assert sorted(r["id"] for r in sinks.read_hour_table(spark, f"{out_dir}/t").collect()) == list(range(48))
 
 
+def test_neighbouring_small_hours_are_written_together(spark, out_dir):
+    hours = spark.range(480).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("hour_start"))
+    sinks.replace_partitions(sinks.add_hour_parts(hours).drop("hour_start"), f"{out_dir}/t")
+    folders = [(f, names) for f, _, names in os.walk(f"{out_dir}/t") if "part_hour" in f]
+    assert len(folders) == 480 and all(len(names) == 1 for _, names in folders)
+    assert len({(os.path.dirname(f), names[0][:10]) for f, names in folders}) < 80
+
+
 def test_vertices_count_a_busy_address_before_it_meets_its_accounts(spark):
     seen = [{"IP": "10.0.0.1", "IP_created_timestamp": utc(2023, 8, 12, h), **parts()} for h in (1, 2, 3)]
     root = write_tables(spark, {
