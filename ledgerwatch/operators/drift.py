@@ -30,6 +30,8 @@ def monthly_drift(counts: DataFrame) -> DataFrame:
     """
     months = counts.groupBy("feature", "month").agg(F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n_values"))
     before = months.select("feature", F.add_months("month", 1).alias("month"), F.col("n_values").alias("n_previous"))
+    # Joined by feature, all values of one would meet in one task. The tables joined to them have at
+    # most a row per feature, month and part, so every task gets them whole.
     compared = months.join(before, ["feature", "month"])
 
     known = counts.where("value is not null")
@@ -40,7 +42,7 @@ def monthly_drift(counts: DataFrame) -> DataFrame:
         F.struct(F.add_months("month", 1).alias("month"), F.lit(0).cast("long").alias("now"), F.col("n").alias("then")),
     )
     values = (
-        known.join(cuts, "feature").select("feature", part.alias("part"), "value", F.explode(both).alias("one"))
+        known.join(F.broadcast(cuts), "feature").select("feature", part.alias("part"), "value", F.explode(both).alias("one"))
         .groupBy("feature", "one.month", "part", "value").agg(F.sum("one.now").alias("now"), F.sum("one.then").alias("then"))
     )
     earlier = Window.partitionBy("feature", "month").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,8 +53,8 @@ def monthly_drift(counts: DataFrame) -> DataFrame:
     up_to = Window.partitionBy("feature", "month", "part").orderBy("value")
     shares = (
         values.withColumns({c: F.sum(c).over(up_to) for c in ("now", "then")})
-        .join(parts, ["feature", "month", "part"])
-        .join(compared.where("n_values > 0 and n_previous > 0"), ["feature", "month"])
+        .join(F.broadcast(parts), ["feature", "month", "part"])
+        .join(F.broadcast(compared.where("n_values > 0 and n_previous > 0")), ["feature", "month"])
     )
     apart = F.abs((F.col("now") + F.col("now_before")) / F.col("n_values") - (F.col("then") + F.col("then_before")) / F.col("n_previous"))
     drift = shares.groupBy("feature", "month").agg(F.max(apart).alias("drift"))

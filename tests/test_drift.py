@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,3 +33,16 @@ def test_drift_equals_a_plain_comparison(spark):
 def test_no_rows_have_no_drift(spark):
     empty = spark.createDataFrame([], "at timestamp, x double")
     assert drift.monthly_drift(drift.value_counts(empty, "at", {"x": F.col("x")})).count() == 0
+
+
+def test_values_of_one_feature_do_not_meet_in_one_task(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        table = spark.createDataFrame([(dt.datetime(2023, m, 1), float(m)) for m in (1, 2)], "at timestamp, x double")
+        moved = drift.monthly_drift(drift.value_counts(table, "at", {"x": F.col("x")}))
+        plan = moved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and not re.search(r"SortMergeJoin \[feature#\d+\],", plan)
