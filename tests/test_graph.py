@@ -69,6 +69,21 @@ def test_laundering_chains_match_brute_force(spark):
     assert got == {3: (3, "A"), 4: (4, "A")}
 
 
+def test_rounds_of_chains_keep_only_transfers_that_follow_another(spark, out_dir):
+    h, length = dt.timedelta(hours=1), 10_000
+    # Random letters, which compression hardly shortens.
+    rnd = random.Random(5)
+    names = ["".join(rnd.choices(string.ascii_letters + string.digits, k=length)) for _ in range(40)]
+    rows = [tx(i, names[i], names[i + 1], BASE + i * h, "5.00") for i in range(3)]
+    rows += [tx(i, names[i], names[i + 1], BASE + i * h, "7.00") for i in range(4, 39, 2)]
+    spark.sparkContext.setCheckpointDir(out_dir)
+    got = graph.laundering_chains(spark.createDataFrame(rows, TRANSFER_EVENTS)).collect()
+    assert [(r["number_of_transfer"], r["chain_length"], r["first_account"]) for r in got] == [(2, 3, names[0])]
+    kept = sum(f.stat().st_size for f in Path(out_dir).rglob("part-*"))
+    # Two transfers end chains of two, one ends a chain of three; each is kept with three names.
+    assert kept < 1.5 * length * 3 * (2 + 1)
+
+
 def test_two_hop_exposure_matches_bfs(spark):
     rows = [tx(1, "S", "A", BASE, ip="9.9.9.9"), tx(2, "A", "B", BASE), tx(3, "B", "C", BASE),
             tx(4, "Q", "S", BASE), tx(5, "T", "S", BASE, ip="9.9.9.9"), tx(6, "A", "A", BASE)]
