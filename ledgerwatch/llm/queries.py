@@ -23,6 +23,7 @@ from ledgerwatch.llm import (
     url_rules,
     vectors,
 )
+from ledgerwatch.session import bound_batches
 
 SHARD_BYTES = 64 << 20
 URL_RULES = (
@@ -34,6 +35,7 @@ URL_RULES = (
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
