@@ -175,15 +175,17 @@ def similar_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
       another version of the centre, they get a centre of their own.
 
     That is repeated while it at least halves what is left; sets that no centre
-    brings together are then compared with each other after all.
+    brings together are then compared with each other after all. Sets that are done
+    are not read again.
     """
     met, links, left, most = met.withColumn("scope", F.lit(0).cast("long")), [], None, FEW
-    while left != 0:
-        with temporary(sets.sparkSession) as store:
-            found, met = _around_centres(met, sets, percent, most, store)
-            links.append(stored(found))
-        before, left = left, met.count()
-        most = FEW if before is None or 2 * left <= before else 1 << 62
+    with temporary(sets.sparkSession) as keep:
+        while left != 0:
+            with temporary(sets.sparkSession) as store:
+                found, met, sets = _around_centres(met, sets, percent, most, store, keep)
+                links.append(stored(found))
+            before, left = left, met.count()
+            most = FEW if before is None or 2 * left <= before else 1 << 62
     return reduce(DataFrame.unionByName, links)
 
 
@@ -235,10 +237,10 @@ def _hopeful(lists: DataFrame) -> DataFrame:
 
 
 def _around_centres(
-    met: DataFrame, sets: DataFrame, percent: int, most: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """The links found by one centre for each group of ``met``, and the groups of more
-    than ``most`` sets that are left."""
+    met: DataFrame, sets: DataFrame, percent: int, most: int, store: Store, keep: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The links found by one centre for each group of ``met``, the groups of more than
+    ``most`` sets that are left, and those of ``sets`` that may still be compared."""
     scale, kept = 100 + percent, 100 - percent
     met = common_centres(met, store)
     member = [F.col("set_id").alias("a"), F.col("centre").alias("b"), "scope"]
@@ -259,7 +261,9 @@ def _around_centres(
         .agg(F.count_if(F.col("set_id") != F.col("centre")).alias("sets"), F.max("out").alias("any_out"))
         .where("any_out and sets > 1").select("gram")
     )
-    members = met.join(open_groups, "gram").select(*member).distinct()
+    members = store(met.join(open_groups, "gram").select(*member).distinct())
+    open_sets = members.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = keep(sets.join(open_sets, "set_id", "left_semi"))
     measured = store(_partners(measured, scale, kept))
     differences = F.array_union(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams"))
     lists = store(compare(members, sets).select("a", "scope", F.sort_array(differences).alias("grams")))
@@ -327,7 +331,7 @@ def _around_centres(
     ]
     left = store(left[0].unionByName(left[1]))
     centres = left.groupBy("gram").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"))
-    return spokes.unionByName(found.distinct()), stored(left.drop("typical").join(centres, "gram"))
+    return spokes.unionByName(found.distinct()), stored(left.drop("typical").join(centres, "gram")), sets
 
 
 def _groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:

@@ -118,6 +118,24 @@ def test_copies_of_several_versions_are_not_compared_pair_by_pair(spark, monkeyp
     assert max(compared) < 20 * len(all_texts)
 
 
+def test_sets_that_are_done_are_not_read_again(spark, monkeypatch):
+    enable_checkpoints(spark)
+    compare, read = near_duplicates.compare, []
+
+    def counting(pairs, sets):
+        read.append(sets.count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "compare", counting)
+    # Pairs of a text and its copy with another last word are done with the first comparison.
+    pairs = [text for i in range(40) for text in (prose(200 + i, 100), prose(200 + i, 100) + " more")]
+    all_texts = pairs + versions(5)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(all_texts)), "doc_id long, text string"))
+    groups = {r["doc_id"]: r["component_id"] for r in got.collect()}
+    assert all(groups[i] == i - i % 2 for i in range(len(pairs)))
+    assert read[0] == len(all_texts) and max(read[1:]) <= len(all_texts) - len(pairs)
+
+
 def test_first_of_each_near_duplicate_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs)
     ids = Counter(r["doc_id"] for r in kept.collect())
